@@ -78,14 +78,15 @@ def parse_lenient_timestamp(text) -> Column:
     two-digit year 15 is the year 15.
     """
     c = _col(text)
-    parts = [F.regexp_extract(c, LENIENT_TIMESTAMP, i) for i in range(1, 6)]
-    matched = c.rlike(LENIENT_TIMESTAMP)
-    month, day, year, hour, minute = [p.try_cast("int") for p in parts]
+    # One anchored match validates the shape; the numbers are then the first
+    # five runs of digits, taken with a single split instead of five extracts.
+    numbers = F.array_remove(F.split(c, "[^0-9]+", 7), "")
+    month, day, year, hour, minute = [F.get(numbers, i).try_cast("int") for i in range(5)]
     start = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     shift = F.try_make_interval(
         F.lit(0), month - 1, F.lit(0), day - 1, hour, minute, F.lit(0).cast("decimal(18,6)")
     )
-    return F.when(matched, F.try_add(start, shift)).cast("timestamp_ntz")
+    return F.when(c.rlike(LENIENT_TIMESTAMP), F.try_add(start, shift)).cast("timestamp_ntz")
 
 
 def is_standard_timestamp(text) -> Column:
@@ -136,3 +137,17 @@ def uniform_draw(seed: int, *key_cols) -> Column:
     h = F.xxhash64(F.lit(seed), *[_col(c) for c in key_cols])
     # Keep 53 bits so the result is an exact double in [0, 1).
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+
+
+def compute_once(df, **columns):
+    """Add ``columns`` to ``df``, each evaluated exactly once per row.
+
+    Catalyst pushes filters below projections by inlining their expressions,
+    so a split line referenced by several filters and projections would be
+    split again at every use. Producing the values through a one-row
+    ``inline`` generator stops that: later operators read the generated
+    columns instead of re-evaluating the expressions. The generator stays
+    inside whole-stage codegen.
+    """
+    named = [c.alias(n) for n, c in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*named))))

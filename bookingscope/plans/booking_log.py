@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookingscope.functions.columns import field, is_integer_text, split_fields
+from bookingscope.functions.columns import compute_once, field, is_integer_text, split_fields
 from bookingscope.operators.aggregates import count_by_key
 from bookingscope.operators.ranking import count_order, sort_by_key, top_k, top_k_per_group
 from bookingscope.operators.sampling import capped_sample
@@ -121,7 +121,8 @@ def load_booking_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def booking_log_line_audit(lines: DataFrame) -> DataFrame:
     """Per file, line counts by validation outcome; header + blank + bad + valid = total."""
-    f = split_fields("line")
+    lines = compute_once(lines, _f=split_fields("line"))
+    f = F.col("_f")
     header = F.col("line_offset") == 0
     blank = ~header & (F.col("line") == "")
     bad = ~header & ~blank & (F.size(f) != BOOKING_FIELDS)

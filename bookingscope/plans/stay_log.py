@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookingscope.functions.columns import field, is_integer_text, month_of_year, weekend_indicators
+from bookingscope.functions.columns import compute_once, field, is_integer_text, month_of_year, weekend_indicators
 from bookingscope.operators.quantiles import exact_quantiles
 from bookingscope.sources.logs import (
     STAY_POS,
@@ -50,14 +50,17 @@ def stay_log_line_audit(lines: DataFrame) -> DataFrame:
     from bookingscope.functions.columns import is_standard_timestamp, parse_lenient_timestamp, split_fields
     from bookingscope.sources.logs import STAY_FIELDS
 
-    f = split_fields("line")
+    lines = compute_once(lines, _f=split_fields("line"))
+    f = F.col("_f")
     header = F.col("line_offset") == 0
     blank = ~header & (F.col("line") == "")
     bad = ~header & ~blank & (F.size(f) != STAY_FIELDS)
     full = ~header & ~blank & ~bad
     ts_text = field(f, STAY_POS["date_time"])
-    parsed = full & parse_lenient_timestamp(ts_text).isNotNull()
-    standard = F.coalesce(is_standard_timestamp(ts_text), F.lit(False))
+    lines = compute_once(lines, _ts=F.when(full, parse_lenient_timestamp(ts_text)),
+                         _std=F.coalesce(is_standard_timestamp(ts_text), F.lit(False)))
+    parsed = full & F.col("_ts").isNotNull()
+    standard = F.col("_std")
 
     def n(cond):
         return F.count_if(cond).cast("bigint")

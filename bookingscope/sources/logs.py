@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookingscope.functions.columns import (
+    compute_once,
     field,
     is_standard_timestamp,
     parse_integer,
@@ -60,11 +61,8 @@ def split_booking_lines(lines: DataFrame) -> DataFrame:
 
     The header test is a plain column comparison so it reaches the Parquet scan.
     """
-    return (
-        lines.where(_not_header())
-        .withColumn("f", split_fields("line"))
-        .withColumn("valid", F.size("f") == BOOKING_FIELDS)
-    )
+    split = compute_once(lines.where(_not_header()), f=split_fields("line"))
+    return split.withColumn("valid", F.size("f") == BOOKING_FIELDS)
 
 
 def valid_booking_lines(lines: DataFrame) -> DataFrame:
@@ -124,11 +122,8 @@ def booking_line_reason() -> Column:
 
 def split_stay_lines(lines: DataFrame) -> DataFrame:
     """Non-header, non-empty lines with ``f`` and a 50-field ``valid`` flag."""
-    return (
-        lines.where(_not_header() & (F.length("line") > 0))
-        .withColumn("f", split_fields("line"))
-        .withColumn("valid", F.size("f") == STAY_FIELDS)
-    )
+    split = compute_once(lines.where(_not_header() & (F.length("line") > 0)), f=split_fields("line"))
+    return split.withColumn("valid", F.size("f") == STAY_FIELDS)
 
 
 def saturday_flag(f: str = "f") -> Column:
@@ -139,14 +134,20 @@ def stay_timestamp(f: str = "f") -> Column:
     return parse_lenient_timestamp(field(f, STAY_POS["date_time"]))
 
 
+def _typed_stays(lines: DataFrame) -> DataFrame:
+    """Valid stay lines with ``saturday_flag`` and ``event_ts`` parsed once each."""
+    valid = split_stay_lines(lines).where("valid")
+    return compute_once(valid, saturday_flag=saturday_flag(), event_ts=stay_timestamp())
+
+
 def stay_kept_guarded(keep_parsed: bool = True) -> Column:
-    """Keep lines whose timestamp parses (or fails, with ``keep_parsed=False``).
+    """Keep lines whose timestamp parsed (or failed, with ``keep_parsed=False``).
 
     The Saturday flag is checked first in the same CASE, so a line with a bad
     flag fails the job even when its timestamp would drop it.
     """
-    ts_ok = stay_timestamp().isNotNull()
-    return F.when(saturday_flag().isNull(), F.raise_error(F.lit(
+    ts_ok = F.col("event_ts").isNotNull()
+    return F.when(F.col("saturday_flag").isNull(), F.raise_error(F.lit(
         "unparsable saturday flag in stay log field 22"))).otherwise(ts_ok if keep_parsed else ~ts_ok)
 
 
@@ -155,27 +156,24 @@ def read_stay_log(lines: DataFrame) -> DataFrame:
 
     A bad Saturday flag on any valid line fails the job.
     """
-    return (
-        split_stay_lines(lines).where("valid").where(stay_kept_guarded())
-        .select("file_name", "line_offset", "f", saturday_flag().alias("saturday_flag"),
-                stay_timestamp().alias("event_ts"))
-    )
+    return _typed_stays(lines).where(stay_kept_guarded()).select(
+        "file_name", "line_offset", "f", "saturday_flag", "event_ts")
 
 
 def load_stay_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The typed stay table and its quarantine of lines with unreadable timestamps."""
-    valid = split_stay_lines(lines).where("valid")
+    typed = _typed_stays(lines)
     price = field("f", STAY_POS["price_usd"])
-    table = valid.where(stay_kept_guarded()).select(
+    table = typed.where(stay_kept_guarded()).select(
         "file_name", "line_offset",
         field("f", STAY_POS["srch_id"]).alias("srch_id"),
-        stay_timestamp().alias("event_ts"),
+        "event_ts",
         field("f", STAY_POS["prop_id"]).alias("prop_id"),
         field("f", STAY_POS["srch_destination_id"]).alias("srch_destination_id"),
         F.when(price != "NULL", price.try_cast("double")).alias("price_usd"),
-        saturday_flag().alias("saturday_flag"),
+        "saturday_flag",
     )
-    quarantine = valid.where(stay_kept_guarded(keep_parsed=False)).select(
+    quarantine = typed.where(stay_kept_guarded(keep_parsed=False)).select(
         "file_name", "line_offset", "line", F.lit("timestamp").alias("reason"))
     return table, quarantine
 
@@ -185,7 +183,8 @@ def kept_stay_lines(lines: DataFrame) -> DataFrame:
 
     No flag is parsed here: the profile jobs read field 22 as text.
     """
-    return split_stay_lines(lines).where(F.col("valid") & stay_timestamp().isNotNull())
+    valid = split_stay_lines(lines).where("valid")
+    return compute_once(valid, event_ts=stay_timestamp()).where(F.col("event_ts").isNotNull())
 
 
 def stay_text(name: str, f: str = "f") -> Column:
@@ -210,7 +209,8 @@ def read_key_counts(lines: DataFrame, header: bool = False, fail_on_error: bool
     df = lines.where(F.length("line") > 0)
     if header:
         df = df.where(_not_header())
-    f = split_fields("line", "\t")
+    df = compute_once(df, _f=split_fields("line", "\t"))
+    f = F.col("_f")
     n = parse_integer(field(f, 1), "bigint")
     if fail_on_error:
         n = F.when(n.isNull(), F.raise_error(F.lit("unparsable count in count file"))).otherwise(n)
