@@ -90,7 +90,8 @@ def family_booked_guarded(f: str = "f") -> Column:
     check sits in the same CASE as the test so it cannot be reordered away.
     """
     return (
-        F.when(bad_child_count(f), F.raise_error(F.lit(
+        F.when(F.size(f) != BOOKING_FIELDS, F.lit(False))
+        .when(bad_child_count(f), F.raise_error(F.lit(
             "unparsable child count in booking log field 14")))
         .otherwise(booked(f) & (child_count(f) > 0))
     )
@@ -147,7 +148,7 @@ def stay_kept_guarded(keep_parsed: bool = True) -> Column:
     flag fails the job even when its timestamp would drop it.
     """
     ts_ok = F.col("event_ts").isNotNull()
-    return F.when(F.col("saturday_flag").isNull(), F.raise_error(F.lit(
+    return F.when(F.size("f") != STAY_FIELDS, F.lit(False)).when(F.col("saturday_flag").isNull(), F.raise_error(F.lit(
         "unparsable saturday flag in stay log field 22"))).otherwise(ts_ok if keep_parsed else ~ts_ok)
 
 
