@@ -250,3 +250,46 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_bookings_log_vs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.cluster_bookings_log_vs_feed(T.booking_log_lines(spark, data_dir), _searches(spark, data_dir))
+
+
+# -------------------------------------------------- streaming and upserts
+# Each run keeps its state in a new folder under the shared checkpoint root.
+
+
+def _stream_args(spark: SparkSession, data_dir: str, name: str):
+    from bookingscope.session import work_dir
+
+    source = T.table_path(data_dir, "hotel_searches")
+    return source, work_dir(spark, name), T.hotel_searches(spark, data_dir).schema
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.streaming import feed_streams as FS
+    return FS.stream_dedup_events(spark, *_stream_args(spark, data_dir, "stream_dedup_events"))
+
+
+def stream_cluster_booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.streaming import feed_streams as FS
+    return FS.stream_cluster_booking_counts(spark, *_stream_args(spark, data_dir, "stream_cluster_booking_counts"))
+
+
+def stream_hourly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.streaming import feed_streams as FS
+    return FS.stream_hourly_bookings(spark, *_stream_args(spark, data_dir, "stream_hourly_bookings"))
+
+
+def stream_watermarked_hourly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.streaming import feed_streams as FS
+    return FS.stream_watermarked_hourly_bookings(
+        spark, *_stream_args(spark, data_dir, "stream_watermarked_hourly_bookings"))
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.streaming import feed_streams as FS
+    return FS.stream_user_sessions(spark, *_stream_args(spark, data_dir, "stream_user_sessions"))
+
+
+def upsert_daily_cluster_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.session import work_dir
+    from bookingscope.streaming.upserts import merge_ingest_days
+    return merge_ingest_days(spark, _searches(spark, data_dir), work_dir(spark, "upsert_daily_cluster_totals"))
