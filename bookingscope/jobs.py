@@ -293,3 +293,56 @@ def upsert_daily_cluster_totals(spark: SparkSession, data_dir: str) -> DataFrame
     from bookingscope.session import work_dir
     from bookingscope.streaming.upserts import merge_ingest_days
     return merge_ingest_days(spark, _searches(spark, data_dir), work_dir(spark, "upsert_daily_cluster_totals"))
+
+
+# ------------------------------------------------ destinations, graphs, models
+
+
+def similar_destinations_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import destinations as D
+    return D.similar_destinations_exact(T.destinations(spark, data_dir))
+
+
+def similar_destinations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import destinations as D
+    return D.similar_destinations_approx(T.destinations(spark, data_dir))
+
+
+def destination_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import destinations as D
+    from bookingscope.session import work_dir
+    return D.destination_kmeans(T.destinations(spark, data_dir),
+                                centroids_out=f"{work_dir(spark, 'destination_kmeans')}/centroids")
+
+
+def destination_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import graphs as G
+    return G.destination_transition_rank(_searches(spark, data_dir))
+
+
+def cosearch_destination_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import graphs as G
+    return G.cosearch_destination_components(_searches(spark, data_dir))
+
+
+def hotel_cluster_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import models as M
+    from bookingscope.session import work_dir
+    out = work_dir(spark, "hotel_cluster_prediction")
+    preds, report = M.hotel_cluster_prediction(_searches(spark, data_dir), model_out=f"{out}/model")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
+    return preds
+
+
+def booking_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import models as M
+    from bookingscope.session import work_dir
+    out = work_dir(spark, "booking_propensity_model")
+    scores, report = M.booking_propensity_model(_searches(spark, data_dir), model_out=f"{out}/model")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
+    return scores
+
+
+def destination_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import models as M
+    return M.destination_recommendations(_searches(spark, data_dir))
