@@ -276,10 +276,17 @@ def distinct_users_per_destination(searches: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users")).orderBy(F.col("users").desc(), "srch_destination_id")
 
 
-def distinct_users_per_destination_approx(searches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per destination from a HyperLogLog++ sketch in one pass."""
+def distinct_users_per_destination_approx(searches: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct users per destination from an HLL sketch in one pass.
+
+    The DataSketches HLL sketch keeps a short exact list while a group has
+    few distinct users and switches to ``2^lg_k`` registers (relative error
+    about ``1.04 / 2^(lg_k/2)``, 0.8% at 14) only when it grows, so small
+    destinations stay exact and the partial sketches shuffled per task are
+    as small as their contents.
+    """
     return searches.groupBy("srch_destination_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint").alias("users_estimate"))
 
 
 DISTANCE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
