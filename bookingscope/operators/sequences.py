@@ -72,3 +72,53 @@ def assign_sessions(events: DataFrame, key: str = "user_id", ts: str = "date_tim
     starts = F.col("_prev_" + ts).isNull() | gap_exceeds(F.col(ts), F.col("_prev_" + ts), gap_minutes)
     tagged = prev.withColumn("_start", F.when(starts, F.col(ts))).drop("_prev_" + ts)
     return running_max(tagged, key, ts, tiebreak, "_start", out).drop("_start")
+
+
+def trailing_window(events: DataFrame, keys: list[str], ts: str, id_col: str, span: Column,
+                    target: Column) -> DataFrame:
+    """Per event where ``target`` holds: the key's events with ``ts`` in ``[its ts - span, its ts]``.
+
+    Returns ``id_col``, ``keys``, ``ts`` (the target's), ``events`` (how
+    many events fall in the range, ties at both ends and the target itself
+    included) and ``first_ts`` (the earliest of them).
+
+    No key is ever ordered whole. Each target adds two probe rows to its
+    key's event stream, produced in the same pass as the event's own row: one
+    at ``ts - span``, sorted before events of equal time, and one at ``ts``,
+    sorted after them. A running count of events is kept inside (key, day)
+    buckets and carried across days through a per-day summary whose window
+    is bounded by the number of days, as in ``with_previous``; the range
+    count is the difference of the two probes' running counts. The earliest
+    event at or after the lower probe comes from the same buckets, read
+    forwards.
+    """
+    def row(t: Column, kind: int, n: int) -> Column:
+        return F.struct(t.alias("_t"), F.lit(kind).alias("_kind"), F.lit(n).alias("_n"))
+
+    t = F.col(ts)
+    kinds = F.when(target, F.array(row(t, 1, 1), row(t - span, 0, 0), row(t, 2, 0))).otherwise(
+        F.array(row(t, 1, 1)))
+    rows = events.select(*keys, id_col, F.inline(kinds)).withColumn(_B, F.to_date("_t"))
+
+    in_bucket = Window.partitionBy(*keys, _B).orderBy("_t", "_kind")
+    native_t = F.when(F.col("_n") == 1, F.col("_t"))
+    local = rows.select(
+        "*",
+        F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.min(native_t).over(in_bucket.rowsBetween(0, Window.unboundedFollowing)).alias("_next"))
+    # Grouped on the window's own partitioning keys, so the summary adds no shuffle of events.
+    summary = local.groupBy(*keys, _B).agg(F.sum("_n").alias("_dn"), F.min(native_t).alias("_dmin"))
+    per_key = Window.partitionBy(*keys).orderBy(_B)
+    summary = summary.select(
+        *keys, _B,
+        F.coalesce(F.sum("_dn").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"),
+        F.min("_dmin").over(per_key.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    probes = local.where(F.col("_n") == 0).join(summary, [*keys, _B]).select(
+        *keys, id_col, "_kind", "_t", (F.col("_cum") + F.col("_carry")).alias("_count"),
+        F.coalesce("_next", "_later").alias("_first"))
+    high, low = F.col("_kind") == 2, F.col("_kind") == 0
+    out = probes.groupBy(id_col, *keys).agg(
+        (F.sum(F.when(high, F.col("_count"))) - F.sum(F.when(low, F.col("_count")))).cast("bigint").alias("events"),
+        F.max(F.when(high, F.col("_t"))).alias(ts),
+        F.max(F.when(low, F.col("_first"))).alias("first_ts"))
+    return out.select(id_col, *keys, ts, "events", "first_ts")

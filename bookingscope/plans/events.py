@@ -15,7 +15,7 @@ from bookingscope.functions.columns import parse_iso_date
 from bookingscope.operators.quantiles import exact_quantiles
 from bookingscope.operators.ranking import count_order, top_k_per_group
 from bookingscope.operators.sampling import bernoulli_sample, capped_sample
-from bookingscope.operators.sequences import assign_sessions
+from bookingscope.operators.sequences import assign_sessions, trailing_window
 
 
 
@@ -222,16 +222,20 @@ def destination_daily_anomalies(searches: DataFrame, last_day: str = "2015-12-31
 
 
 def search_to_booking_latency(searches: DataFrame, window_seconds: int = 604800) -> DataFrame:
-    """Per booking: searches by the same user for the destination in the prior week, and minutes since the first."""
+    """Per booking: the user's events for the destination in the prior week, and minutes since the first.
+
+    The range is ``[booking time - window_seconds, booking time]`` at full
+    timestamp precision, the booking included. It is evaluated in (user,
+    destination, day) buckets, so a very active user is spread over many
+    tasks instead of being ordered whole in one.
+    """
     ev = distinct_events(searches, "user_id", "srch_destination_id", "date_time", "is_booking")
-    secs = F.unix_seconds(F.col("date_time").cast("timestamp"))
-    w = Window.partitionBy("user_id", "srch_destination_id").orderBy("_s").rangeBetween(-window_seconds, 0)
-    framed = ev.withColumn("_s", secs).select(
-        "event_id", "user_id", "srch_destination_id", "is_booking", "_s",
-        F.count(F.lit(1)).over(w).alias("searches"), F.min("_s").over(w).alias("_first"))
-    return framed.where(booked()).select(
-        "event_id", "user_id", "srch_destination_id", "searches",
-        F.floor((F.col("_s") - F.col("_first")) / 60).cast("bigint").alias("latency_minutes"))
+    keys = ["user_id", "srch_destination_id"]
+    span = F.make_dt_interval(secs=F.lit(window_seconds))
+    framed = trailing_window(ev, keys, "date_time", "event_id", span, booked())
+    return framed.select(
+        "event_id", *keys, F.col("events").alias("searches"),
+        F.timestamp_diff("MINUTE", F.col("first_ts"), F.col("date_time")).cast("bigint").alias("latency_minutes"))
 
 
 def repeat_search_detection(searches: DataFrame, min_events: int = 3) -> DataFrame:
@@ -263,8 +267,8 @@ def validate_search_dates(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def late_arrival_report(searches: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Per event day: events, events more than an hour late, and the worst delay."""
     ev = distinct_events(searches, "date_time", "ingest_ts")
-    delay = (F.unix_seconds(F.col("ingest_ts").cast("timestamp"))
-             - F.unix_seconds(F.col("date_time").cast("timestamp")))
+    # Both columns are zone-free timestamps: their difference needs no time zone.
+    delay = F.timestamp_diff("SECOND", F.col("date_time"), F.col("ingest_ts"))
     return ev.groupBy(F.to_date("date_time").alias("day")).agg(
         F.count(F.lit(1)).alias("events"), _n(delay > late_seconds).alias("late_events"),
         F.max(delay).alias("max_delay_seconds")).orderBy("day")

@@ -12,7 +12,7 @@ from bookingscope.operators.cooccurrence import pair_cooccurrence
 from bookingscope.operators.graphs import connected_components, pagerank
 from bookingscope.operators.quantiles import exact_quantiles
 from bookingscope.operators.sampling import capped_sample
-from bookingscope.operators.sequences import assign_sessions
+from bookingscope.operators.sequences import assign_sessions, trailing_window
 from bookingscope.operators.similarity import exact_neighbours, lsh_neighbours
 from bookingscope.sources.lines import read_text_lines
 from bookingscope.sources.sinks import write_tsv
@@ -132,3 +132,26 @@ def test_pair_cooccurrence_matches_pairs(spark):
                 if a < b:
                     want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_trailing_window_matches_brute_force(spark):
+    rng = random.Random(11)
+    t0 = dt.datetime(2015, 3, 1)
+    span = dt.timedelta(days=2)
+    rows = []
+    for i in range(400):
+        key = rng.choice([1, 1, 1, 2, 3])
+        rows.append((key, i, t0 + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 9)), rng.random() < 0.3))
+    # Odd rows: ties exactly at both ends of a range, and a lone event far from the others.
+    edge = t0 + dt.timedelta(days=5)
+    rows += [(4, 1000, edge - span, False), (4, 1001, edge, True), (4, 1002, edge, False),
+             (4, 1003, edge - span - dt.timedelta(microseconds=1), False), (5, 1004, t0, True)]
+    df = spark.createDataFrame(rows, "k long, id long, ts timestamp_ntz, target boolean")
+    got = {r.id: (r.k, r.ts, r.events, r.first_ts) for r in trailing_window(
+        df, ["k"], "ts", "id", F.make_dt_interval(days=F.lit(2)), F.col("target")).collect()}
+    want = {}
+    for k, i, t, target in rows:
+        if target:
+            inside = [u for kk, _, u, _ in rows if kk == k and t - span <= u <= t]
+            want[i] = (k, t, len(inside), min(inside))
+    assert got == want
