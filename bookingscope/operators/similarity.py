@@ -5,7 +5,8 @@ blocks and pairs every block with every other inside ``cogroup`` tasks; each
 task multiplies two blocks with numpy and emits only its best ``k`` per
 point, so the shuffle carries ``k`` rows per point and block. The
 approximate form hashes points into buckets with random hyperplanes in
-several tables and compares points only within a bucket.
+several tables and compares points only within a bucket, splitting any
+oversized bucket into blocks the same way.
 """
 
 from __future__ import annotations
@@ -44,17 +45,8 @@ def _best_k(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray,
                          "similarity": np.clip(sim[keep], -1.0, 1.0)})
 
 
-def exact_neighbours(points: DataFrame, k: int = 5, block_size: int = 2048,
-                     id_col: str = "id", vec_col: str = "vec") -> DataFrame:
-    """The ``k`` most cosine-similar other points of every point."""
-    n = points.count()
-    blocks = max(1, math.ceil(n / block_size))
-    pts = points.select(F.col(id_col).cast("bigint").alias("id"), F.col(vec_col).alias("vec"),
-                        F.pmod(F.xxhash64(id_col), F.lit(blocks)).alias("block"))
-    # Each point is copied once per block it meets: ``blocks`` copies, not ``n``.
-    copies = pts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
-    queries = copies.select(F.col("block").alias("qb"), F.col("other").alias("cb"), "id", "vec")
-    cands = copies.select(F.col("other").alias("qb"), F.col("block").alias("cb"), "id", "vec")
+def _block_pairs(k: int):
+    """A ``cogroup`` function: the best ``k`` of a candidate block for each point of a query block."""
 
     def pair(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -63,13 +55,39 @@ def exact_neighbours(points: DataFrame, k: int = 5, block_size: int = 2048,
         return _best_k(left["id"].to_numpy(), _unit(list(left["vec"])), right["id"].to_numpy(),
                        _unit(list(right["vec"])), k)
 
-    partial = queries.groupBy("qb", "cb").cogroup(cands.groupBy("qb", "cb")).applyInPandas(pair, NEIGHBOURS_SCHEMA)
+    return pair
+
+
+def _blocked_best_k(pts: DataFrame, group: list[str], blocks, k: int) -> DataFrame:
+    """Best ``k`` per point within each group, comparing the group's blocks pairwise.
+
+    ``pts`` has ``id``, ``vec``, the ``group`` columns and an integer column
+    ``blocks`` (the group's number of blocks). Each point is hashed to one
+    block and copied once per block of its group, as a query and as a
+    candidate, so every task holds two blocks, never a whole group.
+    """
+    b = pts.withColumn("_blk", F.pmod(F.xxhash64("id"), F.col(blocks).cast("bigint")))
+    copies = b.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks).cast("bigint") - 1)))
+    keys = [*group, "qb", "cb"]
+    queries = copies.select(*group, F.col("_blk").alias("qb"), F.col("_other").alias("cb"), "id", "vec")
+    cands = copies.select(*group, F.col("_other").alias("qb"), F.col("_blk").alias("cb"), "id", "vec")
+    return queries.groupBy(*keys).cogroup(cands.groupBy(*keys)).applyInPandas(_block_pairs(k), NEIGHBOURS_SCHEMA)
+
+
+def exact_neighbours(points: DataFrame, k: int = 5, block_size: int = 2048,
+                     id_col: str = "id", vec_col: str = "vec") -> DataFrame:
+    """The ``k`` most cosine-similar other points of every point."""
+    n = points.count()
+    blocks = max(1, math.ceil(n / block_size))
+    pts = points.select(F.col(id_col).cast("bigint").alias("id"), F.col(vec_col).alias("vec"),
+                        F.lit(0).alias("_all"), F.lit(blocks).alias("_blocks"))
+    partial = _blocked_best_k(pts, ["_all"], "_blocks", k)
     order = [F.col("similarity").desc(), F.col("neighbor_id").asc()]
     return top_k_per_group(partial, "id", order, k)
 
 
 def lsh_neighbours(points: DataFrame, k: int = 5, tables: int = 16, bucket_size: int = 48,
-                   seed: int = 42, id_col: str = "id", vec_col: str = "vec") -> DataFrame:
+                   seed: int = 42, id_col: str = "id", vec_col: str = "vec", max_group: int = 2048) -> DataFrame:
     """Approximately the ``k`` most cosine-similar points, comparing only within LSH buckets.
 
     Vectors are normalised and centred on their mean first: on unit vectors
@@ -100,11 +118,16 @@ def lsh_neighbours(points: DataFrame, k: int = 5, tables: int = 16, bucket_size:
                                 "vec": np.repeat(pdf["vec"].to_numpy(), tables)})
 
     hashed = pts.mapInPandas(hash_rows, "id bigint, bucket bigint, vec array<double>")
-
-    def within(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids, m = pdf["id"].to_numpy(), _unit(list(pdf["vec"]))
-        return _best_k(ids, m, ids, m, k)
-
-    cand = hashed.groupBy("bucket").applyInPandas(within, NEIGHBOURS_SCHEMA).dropDuplicates(["id", "neighbor_id"])
+    # A bucket larger than ``max_group`` points is split into blocks compared pairwise,
+    # so however the points fall, no task holds more than two blocks. Only oversized
+    # buckets reach the driver: at most n * tables / max_group of them.
+    big = hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > max_group)
+    split = {r.bucket: math.ceil(r._size / max_group) for r in big.collect()}
+    blocks = F.lit(1)
+    if split:
+        lookup = F.create_map(*[F.lit(x) for kv in sorted(split.items()) for x in kv])
+        blocks = F.coalesce(F.element_at(lookup, F.col("bucket")), F.lit(1))
+    sized = hashed.withColumn("_blocks", blocks)
+    cand = _blocked_best_k(sized, ["bucket"], "_blocks", k).dropDuplicates(["id", "neighbor_id"])
     order = [F.col("similarity").desc(), F.col("neighbor_id").asc()]
     return top_k_per_group(cand, "id", order, k)

@@ -93,6 +93,23 @@ def test_neighbours_exact_and_lsh_recall(spark):
     assert exact == want
     approx = {(r.id, r.neighbor_id) for r in lsh_neighbours(df, 5).collect()}
     assert len(approx & want) / len(want) >= 0.9
+    # Oversized buckets split into blocks give the same answer as whole buckets.
+    split = {(r.id, r.neighbor_id) for r in lsh_neighbours(df, 5, max_group=8).collect()}
+    assert split == approx
+
+
+def test_lsh_one_crowded_bucket_is_split_and_exact(spark):
+    rng = np.random.default_rng(4)
+    # 300 near-copies of one vector among 100 others: after centring on the mean the
+    # copies still point one way, so every table puts them all in one bucket.
+    base = rng.standard_normal(16)
+    copies = base + 1e-3 * rng.standard_normal((300, 16))
+    others = rng.standard_normal((100, 16))
+    vecs = np.vstack([copies, others])
+    ids = np.arange(400)
+    df = spark.createDataFrame([(int(i), [float(x) for x in v]) for i, v in zip(ids, vecs)], "id long, vec array<double>")
+    got = {(r.id, r.neighbor_id) for r in lsh_neighbours(df, 5, max_group=32).collect() if r.id < 300}
+    assert got == {p for p in _brute_neighbours(ids, vecs, 5) if p[0] < 300}
 
 
 def test_pagerank_sums_to_one_and_matches_power_iteration(spark):
