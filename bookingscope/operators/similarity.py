@@ -86,7 +86,7 @@ def exact_neighbours(points: DataFrame, k: int = 5, block_size: int = 2048,
     return top_k_per_group(partial, "id", order, k)
 
 
-def lsh_neighbours(points: DataFrame, k: int = 5, tables: int = 16, bucket_size: int = 48,
+def lsh_neighbours(points: DataFrame, k: int = 5, tables: int = 10, bucket_size: int = 256,
                    seed: int = 42, id_col: str = "id", vec_col: str = "vec", max_group: int = 2048) -> DataFrame:
     """Approximately the ``k`` most cosine-similar points, comparing only within LSH buckets.
 

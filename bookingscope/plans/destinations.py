@@ -24,7 +24,7 @@ def similar_destinations_exact(destinations: DataFrame, k: int = 5) -> DataFrame
     return _shape(exact_neighbours(_points(destinations), k))
 
 
-def similar_destinations_approx(destinations: DataFrame, k: int = 5, tables: int = 16,
+def similar_destinations_approx(destinations: DataFrame, k: int = 5, tables: int = 10,
                                 seed: int = 42) -> DataFrame:
     """Approximately the ``k`` most similar destinations, from LSH buckets; similarities are exact."""
     return _shape(lsh_neighbours(_points(destinations), k, tables=tables, seed=seed))

@@ -111,3 +111,18 @@ def test_sampled_monthly_estimate_covers_truth(spark, sf001, duck):
         assert abs(r.estimate - t) <= 4 * math.sqrt(t * 100)
         covered += r.ci_low <= t <= r.ci_high
     assert covered >= 0.9 * len(rows)
+
+
+def test_similar_destinations_recall_and_true_cosines(spark, sf001):
+    import numpy as np
+
+    vecs = {r.destination_id: np.asarray(r.descriptors) for r in
+            spark.read.parquet(f"{sf001}/destinations.parquet").select("destination_id", "descriptors").collect()}
+    exact = {(r.destination_id, r.neighbor_id) for r in jobs.similar_destinations_exact(spark, sf001).collect()}
+    rows = jobs.similar_destinations_approx(spark, sf001).collect()
+    got = {(r.destination_id, r.neighbor_id) for r in rows}
+    assert len(got & exact) / len(exact) >= 0.9
+    for r in rows:
+        a, b = vecs[r.destination_id], vecs[r.neighbor_id]
+        assert r.destination_id != r.neighbor_id and 1 <= r.rank <= 5
+        assert abs(r.similarity - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-9
