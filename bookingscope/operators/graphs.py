@@ -18,24 +18,30 @@ CHECKPOINT_EVERY = 5
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 200,
-             src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
+             src: str = "src", dst: str = "dst", weight: str = "weight", partitions: int | None = None) -> DataFrame:
     """PageRank of every node in a weighted directed graph; ranks sum to 1.
 
     A node passes ``damping`` of its rank along its out-edges in proportion
     to their weight; the rank of nodes without out-edges is spread evenly over
     all nodes; every node also gets ``(1 - damping) / N``.
+
+    The edges are hash-partitioned by source once, and the ranks by node into
+    the same number of partitions, so each round's edge-rank join reads both
+    sides in place: only the per-task partial in-flows are shuffled.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    e = (e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+         .repartition(parts, "src").checkpoint().cache())
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     nodes = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).repartition(parts, "node").checkpoint()
     n = nodes.count()
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).cache()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(max_rounds):
         flow = e.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
@@ -53,6 +59,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         ranks = new.drop("old")
         if delta is not None and delta < tol:
             break
+    e.unpersist()
     return ranks.select("node", "rank")
 
 
