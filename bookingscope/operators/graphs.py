@@ -2,9 +2,9 @@
 
 Each round is one join and one aggregate over the edge table. Only a scalar
 per round (the dangling mass, the largest change, the number of changed
-labels) reaches the driver. Every few rounds the state is checkpointed to
-the shared checkpoint folder, cutting the lineage so a lost executor costs at
-most a few rounds of recomputation.
+labels) reaches the driver. Every round's state is checkpointed to the
+shared checkpoint folder: the lineage stays one round long, so planning does
+not grow with the rounds and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from bookingscope.session import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 5
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 200,
@@ -50,7 +49,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         new = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", "has_out", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old"))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        # Written to the shared folder each round: later rounds plan and recompute from it alone.
+        new = new.checkpoint()
         # One pass gives both the largest change and the next round's dangling mass.
         delta, dangling = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))),
                                   F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
@@ -63,27 +63,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000, a: str = "a", b: str = "b") -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 1000, a: str = "a", b: str = "b",
+                         partitions: int | None = None) -> DataFrame:
     """Label every node with the smallest node id reachable from it (undirected edges).
 
     Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.
+    among itself and its neighbours, until no label changes. The symmetric
+    edges are partitioned by their target and the labels by node into the
+    same partitions once, so a round shuffles only the per-task smallest
+    offers.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
-    sym = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where("u <> v").distinct().checkpoint()
+    sym = (e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where("u <> v").distinct()
+           .repartition(parts, "v").checkpoint().cache())
     labels = (e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
-              .select("node", F.col("node").alias("label")).checkpoint())
+              .select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint())
     for i in range(max_rounds):
         offers = sym.join(labels.select(F.col("node").alias("v"), F.col("label").alias("l")), "v").groupBy("u").agg(
             F.min("l").alias("offer"))
         new = labels.join(offers.withColumnRenamed("u", "node"), "node", "left").select(
             "node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"), F.col("label").alias("old"))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
+        # Written to the shared folder each round: later rounds plan and recompute from it alone.
+        new = new.checkpoint()
         changed = new.where(F.col("label") != F.col("old")).count()
         labels.unpersist()
         labels = new.drop("old")
         if changed == 0:
             break
+    sym.unpersist()
     return labels
