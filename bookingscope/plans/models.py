@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bookingscope.operators.ranking import top_k_per_group
 from bookingscope.plans.events import distinct_events
+from bookingscope.session import materialize
 
 SPLIT_DAY = "2015-07-01"
 
@@ -72,8 +73,8 @@ def hotel_cluster_prediction(searches: DataFrame, split_day: str = SPLIT_DAY, k:
     finally over everything. The report holds the mean average precision at
     ``k`` of the model and of the destination-bookings baseline.
     """
-    ev = distinct_events(searches, "date_time", "is_booking", "srch_destination_id", "hotel_market",
-                         "hotel_cluster")
+    ev = materialize(distinct_events(searches, "date_time", "is_booking", "srch_destination_id", "hotel_market",
+                                     "hotel_cluster"), "cluster_prediction_events")
     train, later = _split(ev, split_day)
     test = later.where(F.col("is_booking") == 1)
     score = F.when(F.col("is_booking") == 1, F.lit(1.0)).otherwise(F.lit(CLICK_WEIGHT))
@@ -87,6 +88,8 @@ def hotel_cluster_prediction(searches: DataFrame, split_day: str = SPLIT_DAY, k:
     if model_out:
         for i, (keys, table) in enumerate(levels):
             table.write.mode("errorifexists").parquet(f"{model_out}/level{i}")
+    # Predictions are scored and returned: write them once.
+    preds = materialize(preds, "cluster_predictions")
     truth = test.select("event_id", "hotel_cluster")
     model_map = preds.join(truth, "event_id").agg(_map_at_k()).first()[0]
     base_map = base.join(truth, "event_id").agg(_map_at_k()).first()[0]
@@ -136,7 +139,7 @@ def booking_propensity_model(searches: DataFrame, split_day: str = SPLIT_DAY,
     from pyspark.ml.functions import vector_to_array
 
     cols = ["date_time", "is_booking", "srch_ci", "srch_co", "orig_destination_distance", *CATEGORICAL, *NUMERIC]
-    ev = _propensity_features(distinct_events(searches, *cols))
+    ev = materialize(_propensity_features(distinct_events(searches, *cols)), "propensity_features")
     train, later = _split(ev, split_day)
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     dense = [c for c in ev.columns if c not in ("event_id", "date_time", "label", *CATEGORICAL)]
@@ -172,7 +175,8 @@ def destination_recommendations(searches: DataFrame, k: int = 10, active_days: i
     """
     from pyspark.ml.recommendation import ALS
 
-    ev = distinct_events(searches, "user_id", "srch_destination_id", "date_time")
+    ev = materialize(distinct_events(searches, "user_id", "srch_destination_id", "date_time"),
+                     "recommendation_events")
     ids = ev.agg(F.max("user_id"), F.min("user_id"), F.max("srch_destination_id"), F.min("srch_destination_id")).first()
     if any(v is not None and not (-2**31 <= v < 2**31) for v in ids):
         raise ValueError("user and destination ids must fit in 32 bits for ALS")

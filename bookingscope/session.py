@@ -42,3 +42,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint root and read it back.
+
+    A DataFrame that several actions use (a training set, predictions that
+    are both scored and returned) is computed once: later actions read the
+    written columns instead of re-running its lineage and shuffles, and a
+    lost executor costs a re-read of files, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
