@@ -70,3 +70,24 @@ def exact_quantiles(df: DataFrame, group_cols, value: str, qs: dict[str, float],
     wide = picked.groupBy(*g).agg(*[
         F.max(F.when(F.col("_qi") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)])
     return stats.select(*g, "_n").join(wide, g, "left")
+
+
+def exact_quantiles_discrete(df: DataFrame, group_cols, value: str, qs: dict[str, float]) -> DataFrame:
+    """Exact quantiles of a value with few distinct values per group (days, counts, codes).
+
+    One partially aggregated pass counts each (group, value); a running sum
+    over each group's distinct values, in value order, finds the first value
+    whose cumulative count reaches ``ceil(q * n)``. The window holds one row
+    per distinct value, never one per input row, so a group with many rows
+    costs no more than its number of distinct values.
+    """
+    g = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    hist = (df.select(*g, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+            .groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(*g)
+    running = w.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.select(*g, "_v", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(w).alias("_n"))
+    targets = {n: F.expr(f"CAST(ceil(CAST({q!r} AS DECIMAL(20, 10)) * _n) AS BIGINT)") for n, q in qs.items()}
+    return cum.groupBy(*g).agg(
+        F.first("_n").alias("_n"),
+        *[F.min(F.when(F.col("_cum") >= t, F.col("_v"))).alias(n) for n, t in targets.items()])

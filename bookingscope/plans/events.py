@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookingscope.functions.columns import parse_iso_date
-from bookingscope.operators.quantiles import exact_quantiles
+from bookingscope.operators.quantiles import exact_quantiles, exact_quantiles_discrete
 from bookingscope.operators.ranking import count_order, top_k_per_group
 from bookingscope.operators.sampling import bernoulli_sample, capped_sample
 from bookingscope.operators.sequences import assign_sessions, trailing_window
@@ -131,7 +131,7 @@ def booking_window_stats(searches: DataFrame) -> DataFrame:
     base = lead.groupBy("channel").agg(
         F.count(F.lit(1)).alias("bookings"), F.avg("lead").alias("mean_lead"),
         F.max("lead").cast("int").alias("max_lead"))
-    med = exact_quantiles(lead, ["channel"], "lead", {"median_lead": 0.5})
+    med = exact_quantiles_discrete(lead, ["channel"], "lead", {"median_lead": 0.5})
     return base.join(med.select("channel", F.col("median_lead").cast("int").alias("median_lead")),
                      "channel").select("channel", "bookings", "mean_lead", "median_lead", "max_lead"
                                        ).orderBy("channel")

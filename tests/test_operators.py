@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bookingscope.operators.cooccurrence import pair_cooccurrence
 from bookingscope.operators.graphs import connected_components, pagerank
-from bookingscope.operators.quantiles import exact_quantiles
+from bookingscope.operators.quantiles import exact_quantiles, exact_quantiles_discrete
 from bookingscope.operators.sampling import capped_sample
 from bookingscope.operators.sequences import assign_sessions, trailing_window
 from bookingscope.operators.similarity import exact_neighbours, lsh_neighbours
@@ -42,6 +42,10 @@ def test_capped_sample_is_exact_subset_within_caps(spark):
     assert 5 <= len(per["small"]) <= 25
     again = capped_sample(df.repartition(7), 0.5, 100, 3, ["g", "i"], group_cols=["g"]).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, out))
+    disc = {r.g: (r.p50, r.p90, r.p99) for r in exact_quantiles_discrete(
+        df, "g", "v", {"p50": .5, "p90": .9, "p99": .99}).collect()}
+    assert {g: disc[g] for g in ("hot", "a", "b")} == {g: got[g] for g in ("hot", "a", "b")}
+    assert "c" not in disc
     total = capped_sample(df, 0.5, 40, 3, ["g", "i"]).count()
     assert total == 40
 
