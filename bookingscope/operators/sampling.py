@@ -26,13 +26,23 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.5, seed: int | None = No
 
 
 def cap_rows(df: DataFrame, cap: int = 10000, order: list[Column] | None = None,
-             group=None) -> DataFrame:
-    """At most ``cap`` rows, in total or per ``group``, first by ``order``."""
+             group=None, salt_buckets: int = 16) -> DataFrame:
+    """At most ``cap`` rows, in total or per ``group``, first by ``order``.
+
+    Per group, rows are first ranked inside ``salt_buckets`` hashed parts of
+    the group and only each part's first ``cap`` go on to the final ranking,
+    so a large group is never ordered whole in one task.
+    """
     if group is None:
         return (df.orderBy(*order) if order else df).limit(cap)
-    group = [group] if isinstance(group, str) else list(group)
-    w = Window.partitionBy(*group).orderBy(*(order or [F.monotonically_increasing_id()]))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_rn")
+    from bookingscope.operators.ranking import top_k_per_group
+
+    if order:
+        return top_k_per_group(df, group, order, cap, rank_col="_rn", salt_buckets=salt_buckets).drop("_rn")
+    # Without an order any rows will do; one id per row keeps both ranking steps consistent.
+    numbered = df.withColumn("_id", F.monotonically_increasing_id())
+    return top_k_per_group(numbered, group, [F.col("_id")], cap, rank_col="_rn", salt_buckets=salt_buckets,
+                           salt_key="_id").drop("_rn", "_id")
 
 
 def capped_sample(df: DataFrame, fraction: float, cap: int, seed: int, key_cols,

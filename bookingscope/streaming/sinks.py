@@ -7,7 +7,7 @@ instead of adding to it. Readers combine the batch folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,8 +40,9 @@ def read_appended(spark: SparkSession, path: str, schema: str | None = None) ->
 def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """For each key, the row of the latest batch that emitted it (an upsert log)."""
     df = _read(spark, path, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
+    values = [c for c in df.columns if c not in keys and c != "_batch"]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
 def read_latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

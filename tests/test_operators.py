@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bookingscope.operators.cooccurrence import pair_cooccurrence
 from bookingscope.operators.graphs import connected_components, pagerank
 from bookingscope.operators.quantiles import exact_quantiles, exact_quantiles_discrete
-from bookingscope.operators.sampling import capped_sample
+from bookingscope.operators.sampling import cap_rows, capped_sample
 from bookingscope.operators.sequences import assign_sessions, trailing_window
 from bookingscope.operators.similarity import exact_neighbours, lsh_neighbours
 from bookingscope.sources.lines import read_text_lines
@@ -176,3 +176,12 @@ def test_trailing_window_matches_brute_force(spark):
             inside = [u for kk, _, u, _ in rows if kk == k and t - span <= u <= t]
             want[i] = (k, t, len(inside), min(inside))
     assert got == want
+
+
+def test_cap_rows_per_group_keeps_first_by_order(spark):
+    rows = [("hot", i) for i in range(500)] + [("cold", i) for i in range(3)] + [("hot", 7)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = sorted((r.g, r.v) for r in cap_rows(df, 20, [F.col("v").desc()], group="g").collect())
+    assert got == sorted([("hot", v) for v in range(480, 500)] + [("cold", v) for v in range(3)])
+    counts = {r.g: r["count"] for r in cap_rows(df, 20, group="g").groupBy("g").count().collect()}
+    assert counts == {"hot": 20, "cold": 3}
