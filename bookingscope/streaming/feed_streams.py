@@ -120,23 +120,19 @@ def stream_user_sessions(spark: SparkSession, source: str, out_dir: str, schema:
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """User sessions (gaps over 30 minutes split them) kept exact as late events arrive.
 
-    Session windows merge when a late event bridges two sessions. Complete
-    mode re-emits the whole session table each batch, so a merged session
-    never lingers as a separate row. A copy of an event shares its original's
-    time, so it cannot move a boundary; events are counted as distinct ids.
+    Each user's open sessions live in state until event time has passed
+    them by the gap plus the allowed lateness; every micro-batch writes the
+    sessions it created, changed or merged away as an upsert log, and the
+    latest row per session (without deletions) is the table. State is bounded
+    by the lateness window, not by the length of the stream.
     """
+    from bookingscope.streaming.sessions import read_sessions, sessionize_stream
+
     events = read_feed(spark, source, schema, max_files_per_trigger).withWatermark("event_time", LATENESS)
-    sessions = events.groupBy("user_id", F.session_window("event_time", SESSION_GAP)).agg(
-        F.min("date_time").alias("session_start"), F.max("date_time").alias("session_end"),
-        F.size(F.collect_set("event_id")).cast("bigint").alias("events"),
-        F.size(F.collect_set(F.when(F.col("is_booking") == 1, F.col("event_id")))).cast("bigint")
-        .alias("bookings"),
-    ).drop("session_window")
-    _run(sessions.writeStream.outputMode("complete").foreachBatch(batch_writer(f"{out_dir}/sessions")),
+    updates = sessionize_stream(events, gap_minutes=30, lateness_days=6)
+    _run(updates.writeStream.outputMode("update").foreachBatch(batch_writer(f"{out_dir}/sessions")),
          out_dir, "sessions")
-    return read_latest_snapshot(spark, f"{out_dir}/sessions",
-                                "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-                                "events bigint, bookings bigint")
+    return read_sessions(spark, f"{out_dir}/sessions")
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -20,7 +20,8 @@ def batch_writer(path: str):
     return write
 
 
-def _read(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    """Every batch folder's rows with their batch id as ``_batch``."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema + ", _batch bigint")
@@ -34,12 +35,12 @@ def _read(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
 
 def read_appended(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows of every batch."""
-    return _read(spark, path, schema).drop("_batch")
+    return read_batches(spark, path, schema).drop("_batch")
 
 
 def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """For each key, the row of the latest batch that emitted it (an upsert log)."""
-    df = _read(spark, path, schema)
+    df = read_batches(spark, path, schema)
     values = [c for c in df.columns if c not in keys and c != "_batch"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
@@ -47,7 +48,7 @@ def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], schema:
 
 def read_latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The rows of the newest batch only (a complete-mode sink)."""
-    df = _read(spark, path, schema)
+    df = read_batches(spark, path, schema)
     last = df.agg(F.max("_batch")).first()[0]
     return df.where(F.col("_batch") == F.lit(last)).drop("_batch")
 
@@ -55,5 +56,5 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema: str | None = No
 def read_summed(spark: SparkSession, path: str, keys: list[str], values: list[str],
                 schema: str | None = None) -> DataFrame:
     """Per key, the sum of every batch's values (a delta log)."""
-    df = _read(spark, path, schema)
+    df = read_batches(spark, path, schema)
     return df.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
