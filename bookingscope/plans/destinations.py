@@ -97,3 +97,18 @@ def destination_kmeans(destinations: DataFrame, k: int = 20, seed: int = 42, max
                               "segment int, centroid array<double>").write.mode("errorifexists").parquet(centroids_out)
     return final.select(F.col("id").alias("destination_id"), "segment",
                         F.col("distance").alias("distance_to_centroid"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# An independent statement of the exact neighbours: every ordered pair's cosine,
+# ranked per destination. Fine as a check on small tables; the job never forms pairs.
+
+SIMILAR_DESTINATIONS_EXACT_SQL = r"""
+WITH d AS (SELECT destination_id, descriptors FROM destinations),
+p AS (SELECT a.destination_id, b.destination_id AS neighbor_id,
+             list_cosine_similarity(a.descriptors, b.descriptors) AS similarity
+      FROM d a JOIN d b ON a.destination_id <> b.destination_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY destination_id ORDER BY similarity DESC, neighbor_id) AS rank
+      FROM p)
+SELECT destination_id, CAST(rank AS INTEGER) AS rank, neighbor_id, similarity FROM r WHERE rank <= 5
+"""

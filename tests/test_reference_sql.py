@@ -8,6 +8,7 @@ import pytest
 from bookingscope import jobs
 from bookingscope.plans import booking_log as B
 from bookingscope.plans import count_files as C
+from bookingscope.plans import destinations as D
 from bookingscope.plans import events as E
 from bookingscope.plans import stay_log as S
 
@@ -60,6 +61,7 @@ CASES = {
     "distance_quantiles_per_cluster": E.DISTANCE_QUANTILES_PER_CLUSTER_SQL,
     "user_cohort_retention": E.USER_COHORT_RETENTION_SQL,
     "cluster_bookings_log_vs_feed": E.CLUSTER_BOOKINGS_LOG_VS_FEED_SQL,
+    "similar_destinations_exact": D.SIMILAR_DESTINATIONS_EXACT_SQL,
 }
 
 
