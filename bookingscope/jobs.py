@@ -59,12 +59,24 @@ def booking_log_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.booking_log_line_audit(T.booking_log_lines(spark, data_dir))
 
 
+def _written_sample(spark: SparkSession, sample: DataFrame, name: str) -> DataFrame:
+    """Write a sample's lines unchanged as a text folder; return the sample's rows as written."""
+    from bookingscope.session import materialize, work_dir
+    from bookingscope.sources.sinks import write_lines
+
+    kept = materialize(sample, name)
+    write_lines(kept, f"{work_dir(spark, name)}/lines")
+    return kept
+
+
 def downsample_booking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.downsample_booking_lines(T.booking_log_lines(spark, data_dir))
+    return _written_sample(spark, B.downsample_booking_lines(T.booking_log_lines(spark, data_dir)),
+                           "downsample_booking_lines")
 
 
 def downsample_per_file_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.downsample_per_file_cap(T.booking_log_lines(spark, data_dir))
+    return _written_sample(spark, B.downsample_per_file_cap(T.booking_log_lines(spark, data_dir)),
+                           "downsample_per_file_cap")
 
 
 # -------------------------------------------------------------- stay log

@@ -89,3 +89,28 @@ def test_load_and_audit_partition_every_line(spark):
     audit = B.booking_log_line_audit(lines).collect()[0]
     assert (audit.total_lines, audit.header_lines, audit.blank_lines, audit.bad_field_count, audit.valid_lines,
             audit.booked_lines, audit.odd_booking_flags, audit.bad_child_counts) == (6, 1, 1, 1, 3, 2, 1, 1)
+
+
+def test_downsamples_keep_lines_unchanged_within_bounds(spark, sf001):
+    import math
+
+    from bookingscope import jobs
+    from bookingscope.plans.booking_log import downsample_booking_lines
+
+    lines = spark.read.parquet(f"{sf001}/booking_log_lines.parquet")
+    source = {(r.file_name, r.line_offset): r.line for r in lines.collect()}
+    n = len(source)
+    per_file = {}
+    for f, _ in source:
+        per_file[f] = per_file.get(f, 0) + 1
+    for job in (jobs.downsample_booking_lines, jobs.downsample_per_file_cap):
+        rows = job(spark, sf001).collect()
+        keys = [(r.file_name, r.line_offset) for r in rows]
+        assert len(keys) == len(set(keys))
+        assert all(source[(r.file_name, r.line_offset)] == r.line for r in rows)
+        assert abs(len(rows) - n / 2) <= 3 * math.sqrt(n) / 2
+        for f, m in per_file.items():
+            got = sum(1 for k in keys if k[0] == f)
+            assert abs(got - m / 2) <= 3 * math.sqrt(m) / 2
+    again = downsample_booking_lines(lines.repartition(5)).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, jobs.downsample_booking_lines(spark, sf001).collect()))

@@ -53,3 +53,20 @@ def test_stream_sessions_merge_late_events_and_match_batch(spark):
            for r in stream_user_sessions(spark, landing, out, schema, max_files_per_trigger=1).collect()}
     assert got == _batch_sessions([r for f in files for r in f])
     assert (7, t0, t0 + 50 * m, 3, 1) in got
+
+
+def test_watermarked_hourly_counts_never_exceed_truth(spark, sf001):
+    import duckdb
+
+    from bookingscope import jobs
+
+    con = duckdb.connect()
+    truth = dict(((r[0], r[1]), r[2]) for r in con.execute(
+        f"SELECT date_trunc('hour', date_time), hotel_continent, count(DISTINCT event_id) "
+        f"FROM read_parquet('{sf001}/hotel_searches.parquet') WHERE is_booking = 1 GROUP BY 1, 2").fetchall())
+    rows = jobs.stream_watermarked_hourly_bookings(spark, sf001).collect()
+    keys = [(r.window_start, r.hotel_continent) for r in rows]
+    assert rows and len(keys) == len(set(keys))
+    # Windows close two hours after event time passes them; rows arriving later are dropped.
+    assert all(0 < r.bookings <= truth[(r.window_start, r.hotel_continent)] for r in rows)
+    assert sum(r.bookings for r in rows) >= 0.9 * sum(truth.values())
