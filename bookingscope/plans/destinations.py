@@ -68,7 +68,9 @@ def destination_kmeans(destinations: DataFrame, k: int = 20, seed: int = 42, max
     schema = "id bigint, segment int, distance double, vec array<double>"
     previous = None
     for _ in range(max_rounds):
-        assigned = pts.mapInPandas(_assign(centroids), schema)
+        # One vectorised assignment pass per round, written to the shared folder: the
+        # centroid means and the count of moved points both read it.
+        assigned = pts.mapInPandas(_assign(centroids), schema).checkpoint()
         stats = assigned.groupBy("segment").agg(
             F.count(F.lit(1)).alias("n"),
             *[F.avg(F.col("vec")[i]).alias(f"m{i}") for i in range(dim)]).collect()
@@ -84,12 +86,11 @@ def destination_kmeans(destinations: DataFrame, k: int = 20, seed: int = 42, max
                 new[s] = np.asarray(r.vec, dtype=np.float64)
         labels = assigned.select("id", "segment")
         changed = None if previous is None else labels.join(previous, "id").where(
-            labels.segment != previous.segment).count()
+            F.col("segment") != F.col("previous_segment")).count()
         centroids = new
         if changed == 0 and not missing:
             break
-        # A reliable checkpoint in the shared folder cuts the lineage of each round.
-        previous = labels.checkpoint(eager=True)
+        previous = labels.withColumnRenamed("segment", "previous_segment")
     final = pts.mapInPandas(_assign(centroids), schema)
     if centroids_out:
         spark = destinations.sparkSession
