@@ -168,9 +168,9 @@ def destination_recommendations(searches: DataFrame, k: int = 10, active_days: i
     """Ten destinations each active user has not searched, from implicit-feedback ALS.
 
     Users active in the last ``active_days`` days of the feed get
-    recommendations. The model scores every destination; asking it for
-    ``k`` plus the most destinations any active user has searched guarantees
-    ``k`` unsearched ones per user after removing what they searched, so no
+    recommendations. The model scores every destination; asking it, for each
+    user, for ``k`` plus a bound on the destinations that user searched
+    guarantees ``k`` unsearched ones after removing what they searched, so no
     recommendation is lost to the cut.
     """
     from pyspark.ml.recommendation import ALS
@@ -188,9 +188,18 @@ def destination_recommendations(searches: DataFrame, k: int = 10, active_days: i
     active = ev.where(F.col("date_time") >= F.lit(last) - F.expr(f"INTERVAL {active_days} DAYS")).select(
         F.col("user_id").cast("int").alias("u")).distinct()
     searched = pairs.join(active, "u")
-    widest = searched.groupBy("u").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForUserSubset(active, k + int(widest)).select(
-        "u", F.explode("recommendations").alias("r")).select("u", F.col("r.d").alias("d"), F.col("r.rating").alias("score"))
+    # Users are scored in tiers by how many destinations they searched (up to 2^t in tier t),
+    # each tier asking for k + 2^t: enough for k unsearched ones per user, while a user who
+    # searched thousands of destinations does not widen everyone else's list.
+    tiered = searched.groupBy("u").agg(F.count(F.lit(1)).alias("m")).select(
+        "u", F.length(F.bin(F.col("m") - 1)).alias("tier"))
+    tiers = sorted(r.tier for r in tiered.select("tier").distinct().collect())
+    parts = [model.recommendForUserSubset(tiered.where(F.col("tier") == t).select("u"), k + 2 ** t) for t in tiers]
+    recs = parts[0] if parts else model.recommendForUserSubset(active.limit(0), k)
+    for part in parts[1:]:
+        recs = recs.unionByName(part)
+    recs = recs.select("u", F.explode("recommendations").alias("r")).select(
+        "u", F.col("r.d").alias("d"), F.col("r.rating").alias("score"))
     fresh = recs.join(searched.select("u", "d"), ["u", "d"], "left_anti")
     top = top_k_per_group(fresh, "u", [F.col("score").desc(), F.col("d").asc()], k)
     return top.select(F.col("u").cast("bigint").alias("user_id"), F.col("rank").cast("int").alias("rank"),
