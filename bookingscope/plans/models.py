@@ -163,6 +163,32 @@ def booking_propensity_model(searches: DataFrame, split_day: str = SPLIT_DAY,
 # -------------------------------------------------- destination recommendations
 
 
+def _int_ids(df: DataFrame, col: str, name: str) -> tuple[DataFrame, DataFrame | None]:
+    """``df`` with a 32-bit id ``name`` for ``col``, and the index used (None when ids already fit).
+
+    ALS needs 32-bit ids. Ids outside that range get dense indexes 0..n-1,
+    numbered by a distributed ``zipWithIndex`` over the distinct ids, so no id
+    list passes through the driver.
+    """
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is None or (-2 ** 31 <= lo and hi < 2 ** 31):
+        return df.withColumn(name, F.col(col).cast("int")), None
+    numbered = df.select(col).distinct().rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
+    index = df.sparkSession.createDataFrame(numbered, f"{col} bigint, _idx bigint")
+    checked = F.when(F.col("_idx") < 2 ** 31, F.col("_idx").cast("int")).otherwise(
+        F.raise_error(F.lit(f"more than 2^31 distinct {col} values for ALS")))
+    index = materialize(index.select(col, checked.alias(name)), f"{name}_index")
+    return df.join(index, col), index
+
+
+def _original_ids(df: DataFrame, index: DataFrame | None, name: str, col: str) -> DataFrame:
+    """Replace the 32-bit id ``name`` by the original id, as ``col``."""
+    if index is None:
+        return df.withColumn(col, F.col(name).cast("bigint")).drop(name)
+    original = index.columns[0]
+    return df.join(index, name).withColumnRenamed(original, col).drop(name)
+
+
 def destination_recommendations(searches: DataFrame, k: int = 10, active_days: int = 90, rank: int = 16,
                                 seed: int = 42) -> DataFrame:
     """Ten destinations each active user has not searched, from implicit-feedback ALS.
@@ -177,16 +203,14 @@ def destination_recommendations(searches: DataFrame, k: int = 10, active_days: i
 
     ev = materialize(distinct_events(searches, "user_id", "srch_destination_id", "date_time"),
                      "recommendation_events")
-    ids = ev.agg(F.max("user_id"), F.min("user_id"), F.max("srch_destination_id"), F.min("srch_destination_id")).first()
-    if any(v is not None and not (-2**31 <= v < 2**31) for v in ids):
-        raise ValueError("user and destination ids must fit in 32 bits for ALS")
-    pairs = ev.groupBy(F.col("user_id").cast("int").alias("u"), F.col("srch_destination_id").cast("int").alias("d")) \
-        .agg(F.count(F.lit(1)).cast("float").alias("n"))
+    ev, users = _int_ids(ev, "user_id", "u")
+    ev, places = _int_ids(ev, "srch_destination_id", "d")
+    pairs = ev.groupBy("u", "d").agg(F.count(F.lit(1)).cast("float").alias("n"))
     model = ALS(userCol="u", itemCol="d", ratingCol="n", implicitPrefs=True, rank=rank, seed=seed, maxIter=10,
                 regParam=0.05, coldStartStrategy="drop").fit(pairs)
     last = ev.agg(F.max("date_time")).first()[0]
     active = ev.where(F.col("date_time") >= F.lit(last) - F.expr(f"INTERVAL {active_days} DAYS")).select(
-        F.col("user_id").cast("int").alias("u")).distinct()
+        "u").distinct()
     searched = pairs.join(active, "u")
     # Users are scored in tiers by how many destinations they searched (up to 2^t in tier t),
     # each tier asking for k + 2^t: enough for k unsearched ones per user, while a user who
@@ -202,5 +226,6 @@ def destination_recommendations(searches: DataFrame, k: int = 10, active_days: i
         "u", F.col("r.d").alias("d"), F.col("r.rating").alias("score"))
     fresh = recs.join(searched.select("u", "d"), ["u", "d"], "left_anti")
     top = top_k_per_group(fresh, "u", [F.col("score").desc(), F.col("d").asc()], k)
-    return top.select(F.col("u").cast("bigint").alias("user_id"), F.col("rank").cast("int").alias("rank"),
-                      F.col("d").cast("bigint").alias("destination_id"), F.col("score").cast("double").alias("score"))
+    top = _original_ids(_original_ids(top, users, "u", "user_id"), places, "d", "destination_id")
+    return top.select("user_id", F.col("rank").cast("int").alias("rank"), "destination_id",
+                      F.col("score").cast("double").alias("score"))

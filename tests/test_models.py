@@ -42,3 +42,26 @@ def test_recommendations_exclude_searched(spark, sf001):
     assert recs.join(searched, ["user_id", "destination_id"]).count() == 0
     per_user = recs.groupBy("user_id").count().agg(F.max("count"), F.min("count")).first()
     assert per_user[0] == 10
+
+
+def test_recommendations_with_ids_beyond_32_bits(spark):
+    import datetime as dt
+    import random
+
+    from bookingscope.plans.models import destination_recommendations
+
+    rng = random.Random(2)
+    t0 = dt.datetime(2015, 12, 1)
+    # Made-up events whose user and destination ids do not fit in 32 bits.
+    rows = [(i, 10 ** 12 + rng.randint(0, 60), 5 * 10 ** 11 + rng.randint(0, 40),
+             t0 + dt.timedelta(hours=rng.randint(0, 500))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "event_id long, user_id long, srch_destination_id long, date_time timestamp_ntz")
+    recs = destination_recommendations(df, k=5).collect()
+    searched = {(u, d) for _, u, d, _ in rows}
+    users, places = {u for _, u, _, _ in rows}, {d for _, _, d, _ in rows}
+    assert recs and all(r.user_id in users and r.destination_id in places for r in recs)
+    assert not any((r.user_id, r.destination_id) in searched for r in recs)
+    per = {}
+    for r in recs:
+        per.setdefault(r.user_id, []).append(r.rank)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per.values())
