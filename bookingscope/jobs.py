@@ -9,6 +9,7 @@ all the work and never see paths.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookingscope import tables as T
 from bookingscope.plans import booking_log as B
@@ -16,31 +17,71 @@ from bookingscope.plans import count_files as C
 from bookingscope.plans import events as E
 from bookingscope.plans import stay_log as S
 
+# Outputs are written under a new folder of the shared checkpoint root for each
+# run; each job returns the rows it wrote, read back, so the work runs once.
+
+
+def _ordered(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+    """Compute ``result`` once into Parquet, keeping its row order, and return it in that order."""
+    from bookingscope.session import materialize
+
+    kept = materialize(result.withColumn("_pos", F.monotonically_increasing_id()), name)
+    return kept.orderBy("_pos").drop("_pos")
+
+
+def _as_tsv(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+    """Write ``result`` as a tab-separated text folder (no header; fails if it exists)."""
+    from bookingscope.session import work_dir
+    from bookingscope.sources.sinks import write_tsv
+
+    kept = _ordered(spark, name, result)
+    write_tsv(kept, f"{work_dir(spark, name)}/tsv")
+    return kept
+
+
+def _as_table(spark: SparkSession, name: str, result: DataFrame, **side: DataFrame) -> DataFrame:
+    """Write ``result`` as a Parquet table, and each ``side`` output (a quarantine) beside it."""
+    from bookingscope.session import materialize, work_dir
+
+    kept = materialize(result, name)
+    if side:
+        folder = work_dir(spark, name)
+        for side_name, df in side.items():
+            df.write.parquet(f"{folder}/{side_name}")
+    return kept
+
+
 # ----------------------------------------------------------- booking log
 
 
 def hotel_cluster_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.hotel_cluster_bookings(T.booking_log_lines(spark, data_dir))
+    return _as_tsv(spark, "hotel_cluster_bookings", B.hotel_cluster_bookings(T.booking_log_lines(spark, data_dir)))
 
 
 def family_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.family_destination_counts(T.booking_log_lines(spark, data_dir))
+    return _as_tsv(spark, "family_destination_counts",
+                   B.family_destination_counts(T.booking_log_lines(spark, data_dir)))
 
 
 def top_family_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.top_family_destinations(T.booking_log_lines(spark, data_dir))
+    """Stage 1 writes the family counts; stage 2 ranks what stage 1 wrote and writes the top 14."""
+    from bookingscope.session import work_dir
+
+    out = work_dir(spark, "top_family_destinations")
+    return B.run_top_family_destinations(spark, T.booking_log_lines(spark, data_dir), f"{out}/counts", f"{out}/top")
 
 
 def top_hotel_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.top_hotel_clusters(T.booking_log_lines(spark, data_dir))
+    return _as_tsv(spark, "top_hotel_clusters", B.top_hotel_clusters(T.booking_log_lines(spark, data_dir)))
 
 
 def state_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.state_bookings(T.booking_log_lines(spark, data_dir))
+    return _as_tsv(spark, "state_bookings", B.state_bookings(T.booking_log_lines(spark, data_dir)))
 
 
 def country_popular_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.country_popular_destinations(T.booking_log_lines(spark, data_dir))
+    return _as_tsv(spark, "country_popular_destinations",
+                   B.country_popular_destinations(T.booking_log_lines(spark, data_dir)))
 
 
 def top_family_destinations_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +89,16 @@ def top_family_destinations_per_file(spark: SparkSession, data_dir: str) -> Data
 
 
 def family_destination_counts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.family_destination_counts_quarantine(T.booking_log_lines(spark, data_dir))[0]
+    from bookingscope.session import work_dir
+
+    counts, quarantine = B.family_destination_counts_quarantine(T.booking_log_lines(spark, data_dir))
+    quarantine.write.parquet(f"{work_dir(spark, 'family_destination_counts_quarantine')}/quarantine")
+    return _as_tsv(spark, "family_destination_counts_quarantine", counts)
 
 
 def load_booking_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.load_booking_log(T.booking_log_lines(spark, data_dir))[0]
+    table, quarantine = B.load_booking_log(T.booking_log_lines(spark, data_dir))
+    return _as_table(spark, "load_booking_log", table, quarantine=quarantine)
 
 
 def booking_log_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +129,7 @@ def downsample_per_file_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_weekend_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.monthly_weekend_bookings(T.stay_log_lines(spark, data_dir))
+    return _as_tsv(spark, "monthly_weekend_bookings", S.monthly_weekend_bookings(T.stay_log_lines(spark, data_dir)))
 
 
 def weekend_split_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +137,8 @@ def weekend_split_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_stay_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.load_stay_log(T.stay_log_lines(spark, data_dir))[0]
+    table, quarantine = S.load_stay_log(T.stay_log_lines(spark, data_dir))
+    return _as_table(spark, "load_stay_log", table, quarantine=quarantine)
 
 
 def stay_log_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +161,23 @@ def destination_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_counts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cluster_counts_sorted(T.count_files(spark, data_dir))
+    return _as_tsv(spark, "cluster_counts_sorted", C.cluster_counts_sorted(T.count_files(spark, data_dir)))
 
 
 def partitioned_cluster_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.partitioned_cluster_sort(T.count_files(spark, data_dir))
+    """One sorted tab-separated text file per file index; returns the rows with their index."""
+    from bookingscope.session import work_dir
+
+    return C.run_partitioned_cluster_sort(C.partitioned_cluster_sort(T.count_files(spark, data_dir)),
+                                          f"{work_dir(spark, 'partitioned_cluster_sort')}/files")
 
 
 def load_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.load_key_counts(T.count_files(spark, data_dir))
+    return _as_table(spark, "load_key_counts", C.load_key_counts(T.count_files(spark, data_dir)))
 
 
 def merge_count_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.merge_count_runs(T.count_files(spark, data_dir))
+    return _ordered(spark, "merge_count_runs", C.merge_count_runs(T.count_files(spark, data_dir)))
 
 
 def last_count_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +196,7 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_search_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.dedup_search_events(_searches(spark, data_dir))
+    return _as_table(spark, "dedup_search_events", E.dedup_search_events(_searches(spark, data_dir)))
 
 
 def cluster_bookings_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +268,12 @@ def repeat_search_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_search_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.validate_search_dates(_searches(spark, data_dir))[1]
+    """Writes the passing events as a clean table and returns the quarantine it writes beside it."""
+    from bookingscope.session import materialize
+
+    clean, failing = E.validate_search_dates(_searches(spark, data_dir))
+    materialize(clean, "validate_search_dates_clean")
+    return materialize(failing, "validate_search_dates_quarantine")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +309,11 @@ def sampled_monthly_bookings_estimate(spark: SparkSession, data_dir: str) -> Dat
 
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.daily_active_users_approx(_searches(spark, data_dir))
+    """Stores the per-day sketches, then estimates days and weeks from the stored sketches alone."""
+    from bookingscope.session import materialize
+
+    stored = materialize(E.daily_user_sketches(_searches(spark, data_dir)), "daily_user_sketches")
+    return E.daily_active_users_approx(None, sketches=stored)
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

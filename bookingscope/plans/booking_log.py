@@ -172,8 +172,8 @@ def run_hotel_cluster_bookings(lines: DataFrame, out: str) -> None:
 
 
 def run_top_family_destinations(spark, lines: DataFrame, counts_out: str, top_out: str,
-                                k: int = TOP_FAMILY_K) -> None:
-    """Two stages: write family counts, then rank what was written.
+                                k: int = TOP_FAMILY_K) -> DataFrame:
+    """Two stages: write family counts, then rank what was written; returns the top ``k``.
 
     Stage 2 starts only after stage 1 wrote its output; reading the written
     counts back cuts the lineage between the stages.
@@ -186,7 +186,9 @@ def run_top_family_destinations(spark, lines: DataFrame, counts_out: str, top_ou
         F.col("value").alias("line"))
     counts = read_key_counts(stage1).select(F.col("key").alias("destination_id"),
                                             F.col("n").alias("bookings"))
-    write_tsv(top_k(counts, k, key="destination_id", value="bookings"), top_out)
+    top = top_k(counts, k, key="destination_id", value="bookings")
+    write_tsv(top, top_out)
+    return top
 
 
 def run_downsample(lines: DataFrame, out: str, **kw) -> None:

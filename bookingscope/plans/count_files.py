@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookingscope.functions.columns import format_tsv_row
 from bookingscope.operators.aggregates import last_value_per_key, merge_counts
 from bookingscope.operators.ranking import partitioned_sort, secondary_sort, top_k
 from bookingscope.sources.logs import read_key_counts
@@ -39,6 +40,21 @@ def partitioned_cluster_sort(lines: DataFrame, files: int = 4) -> DataFrame:
     return partitioned_sort(cluster_count_lines(lines), "hotel_cluster", "bookings", files)
 
 
+def run_partitioned_cluster_sort(sorted_rows: DataFrame, out: str) -> DataFrame:
+    """Write each partition of ``partitioned_cluster_sort`` as one sorted tab-separated file.
+
+    The rows are written as they are partitioned, so file ``i`` holds exactly
+    the rows with ``file_index = i``, in order. Returns the written rows with
+    their file index, read back.
+    """
+    sorted_rows.select(format_tsv_row("hotel_cluster", "bookings", "file_index").alias("value")) \
+        .write.mode("errorifexists").text(out)
+    fields = F.split("value", "\t")
+    return sorted_rows.sparkSession.read.text(out).select(
+        fields[0].alias("hotel_cluster"), fields[1].cast("bigint").alias("bookings"),
+        fields[2].cast("int").alias("file_index"))
+
+
 def final_attempt_counts(lines: DataFrame) -> DataFrame:
     """Count rows from the highest attempt of each run (kind, shard, run_day) only.
 

@@ -58,3 +58,26 @@ def test_empty_input_keeps_schema(spark):
     lines = lines_df(spark, {f("clusters", "2015-01-01", 1): ["h\t0"]})
     df = C.cluster_counts_sorted(lines)
     assert df.count() == 0 and df.columns == ["hotel_cluster", "bookings"]
+
+
+def test_partitioned_sort_writes_one_sorted_file_per_index(spark, sf001, tmp_out):
+    import glob
+    import os
+
+    from bookingscope.plans import count_files as C
+
+    lines = spark.read.parquet(f"{sf001}/count_files.parquet")
+    out = os.path.join(tmp_out, "files")
+    rows = C.run_partitioned_cluster_sort(C.partitioned_cluster_sort(lines), out).collect()
+    assert len(rows) == C.cluster_counts_sorted(lines).count()
+    seen = {}
+    for path in glob.glob(os.path.join(out, "part-*")):
+        fields = [line.rstrip("\n").split("\t") for line in open(path, encoding="utf-8") if line.strip()]
+        if not fields:
+            continue
+        assert len({f[2] for f in fields}) == 1
+        keys = [(f[0].encode(), int(f[1])) for f in fields]
+        assert keys == sorted(keys)
+        for f in fields:
+            assert seen.setdefault(f[0], path) == path
+    assert {r.file_index for r in rows} <= {0, 1, 2, 3}
