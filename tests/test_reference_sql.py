@@ -97,7 +97,7 @@ def test_matches_reference_sql(spark, sf001, duck, name):
                                   "cluster_counts_sorted", "merge_count_runs", "top_hotel_clusters",
                                   "country_popular_destinations"])
 def test_row_order_matches(spark, sf001, duck, name):
-    """The driver-side comparison ignores order; ordered outputs are checked here."""
+    """The comparison above ignores order; outputs whose order is part of the result are checked here."""
     got = [tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, sf001).collect()]
     expected = [tuple(_norm(x) for x in r) for r in duck.execute(CASES[name]).fetchall()]
     assert got == expected
