@@ -1,10 +1,11 @@
 """Live user sessions with state bounded by the lateness of the feed.
 
-Each user's state holds only the events of sessions that can still change:
-a session whose last event is more than the gap plus the allowed lateness
-behind the watermark can no longer grow or merge, so it is dropped from
-state. Every micro-batch re-cuts the user's open events into sessions and
-emits only what changed, as an upsert log keyed by (user_id, session start):
+Users are hashed into buckets, and each bucket's state holds only the events
+of its users' sessions that can still change: a session whose last event is
+more than the gap plus the allowed lateness behind the watermark can no
+longer grow or merge, so it leaves state. Every micro-batch re-cuts a
+bucket's open events into sessions in one vectorised call and emits only what
+changed, as an upsert log keyed by (user_id, session start):
 
 * a new or changed session is written with ``deleted = 0``;
 * a session that a late event merged into another (its start moved, or it
@@ -28,12 +29,14 @@ from bookingscope.streaming.sinks import read_batches
 
 MICROS_PER_DAY = 86_400_000_000
 
-STATE_SCHEMA = ("t array<bigint>, ids array<bigint>, booked array<int>, "
-                "emitted_start array<bigint>, emitted_end array<bigint>, "
+STATE_SCHEMA = ("user array<bigint>, t array<bigint>, ids array<bigint>, booked array<bigint>, "
+                "emitted_user array<bigint>, emitted_start array<bigint>, emitted_end array<bigint>, "
                 "emitted_events array<bigint>, emitted_bookings array<bigint>")
-# One int64 block per user builds the output frame fastest; ``deleted`` is 0 or 1.
+# One int64 block per group builds the output frame fastest; ``deleted`` is 0 or 1.
 UPDATE_SCHEMA = "user_id bigint, start_us bigint, end_us bigint, events bigint, bookings bigint, deleted bigint"
 UPDATE_COLUMNS = ["user_id", "start_us", "end_us", "events", "bookings", "deleted"]
+_KEY = ["user_id", "start_us"]
+_VALUES = ["end_us", "events", "bookings"]
 
 
 def _epoch():
@@ -45,54 +48,59 @@ def micros(ts: str):
     return F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))
 
 
-def _cut(t: np.ndarray, booked: np.ndarray, gap_us: int):
-    """Sessions of time-sorted events as arrays (start, end, events, bookings); a gap over ``gap_us`` splits."""
-    first = np.flatnonzero(np.r_[True, np.diff(t) > gap_us])
+def _cut(user: np.ndarray, t: np.ndarray, booked: np.ndarray, gap_us: int) -> pd.DataFrame:
+    """Sessions of events sorted by (user, time): a new user or a gap over ``gap_us`` starts one."""
+    first = np.flatnonzero(np.r_[True, (user[1:] != user[:-1]) | (np.diff(t) > gap_us)])
     after = np.r_[first[1:], len(t)]
-    return t[first], t[after - 1], after - first, np.add.reduceat(booked, first)
+    return pd.DataFrame({"user_id": user[first], "start_us": t[first], "end_us": t[after - 1],
+                         "events": (after - first).astype(np.int64),
+                         "bookings": np.add.reduceat(booked, first) if len(t) else booked[:0]})
 
 
 def session_updates(gap_us: int, lateness_us: int):
-    """The ``applyInPandasWithState`` function for one user's events."""
+    """The ``applyInPandasWithState`` function for one hash bucket of users."""
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = int(key[0])
-        parts = [b for b in batches]
-        t = np.concatenate([np.asarray(state.get[0] if state.exists else [], dtype=np.int64)]
-                           + [b["t_us"].to_numpy(np.int64) for b in parts])
-        ids = np.concatenate([np.asarray(state.get[1] if state.exists else [], dtype=np.int64)]
-                             + [b["event_id"].to_numpy(np.int64) for b in parts])
-        booked = np.concatenate([np.asarray(state.get[2] if state.exists else [], dtype=np.int64)]
-                                + [(b["is_booking"].to_numpy() == 1).astype(np.int64) for b in parts])
+        old = state.get if state.exists else ([],) * 9
+        parts = list(batches)
+
+        def column(i: int, name: str, fn=None) -> np.ndarray:
+            new = [(fn(b[name]) if fn else b[name].to_numpy(np.int64)) for b in parts]
+            return np.concatenate([np.asarray(old[i], dtype=np.int64)] + new)
+
+        user = column(0, "user_id")
+        t = column(1, "t_us")
+        ids = column(2, "event_id")
+        booked = column(3, "is_booking", lambda c: (c.to_numpy() == 1).astype(np.int64))
         # One row per event id (state rows come first, so a copy never replaces its original),
-        # then time order with the id breaking ties.
+        # then (user, time) order with the id breaking ties.
         _, first = np.unique(ids, return_index=True)
-        idx = first[np.lexsort((ids[first], t[first]))]
-        t, ids, booked = t[idx], ids[idx], booked[idx]
-        start, end, n, nb = _cut(t, booked, gap_us)
-
-        if state.exists:
-            # Emit only sessions that are new or changed, and delete those merged away.
-            _, _, _, es, ee, en, eb = state.get
-            before = {int(s): (int(e), int(c), int(b)) for s, e, c, b in zip(es, ee, en, eb)}
-            now = {int(s): (int(e), int(c), int(b)) for s, e, c, b in zip(start, end, n, nb)}
-            rows = [(user, s, *v, 0) for s, v in now.items() if before.get(s) != v]
-            rows += [(user, s, *v, 1) for s, v in before.items() if s not in now]
-            out = np.asarray(rows, dtype=np.int64).reshape(-1, len(UPDATE_COLUMNS))
-        else:
-            out = np.column_stack([np.full(len(start), user, dtype=np.int64), start, end, n, nb,
-                                   np.zeros(len(start), dtype=np.int64)]).astype(np.int64, copy=False)
+        idx = first[np.lexsort((ids[first], t[first], user[first]))]
+        user, t, ids, booked = user[idx], t[idx], ids[idx], booked[idx]
+        now = _cut(user, t, booked, gap_us)
+
+        # Emit sessions that are new or changed, and delete those a late event merged away.
+        before = pd.DataFrame({c: np.asarray(v, dtype=np.int64) for c, v in zip(_KEY + _VALUES, old[4:])})
+        both = now.merge(before, on=_KEY, how="outer", suffixes=("", "_was"), indicator=True)
+        changed = (both["_merge"] == "left_only") | (
+            (both["_merge"] == "both")
+            & np.any([both[c].to_numpy() != both[c + "_was"].to_numpy() for c in _VALUES], axis=0))
+        gone = both[both["_merge"] == "right_only"]
+        upserts = both.loc[changed, _KEY + _VALUES].to_numpy(np.int64)
+        deletes = gone[_KEY + [c + "_was" for c in _VALUES]].to_numpy(np.int64)
+        out = np.vstack([np.column_stack([upserts, np.zeros(len(upserts), dtype=np.int64)]),
+                         np.column_stack([deletes, np.ones(len(deletes), dtype=np.int64)])])
 
         # Sessions this far behind the watermark can no longer change; a day of
         # margin covers the session time zone, which the watermark is read in.
         horizon = state.getCurrentWatermarkMs() * 1000 - lateness_us - gap_us - MICROS_PER_DAY
-        is_open = end >= horizon
+        is_open = now["end_us"].to_numpy() >= horizon
         if is_open.any():
-            keep = np.repeat(is_open, n)
-            state.update((t[keep].tolist(), ids[keep].tolist(), booked[keep].tolist(),
-                          start[is_open].tolist(), end[is_open].tolist(), n[is_open].tolist(),
-                          nb[is_open].tolist()))
-            wake = (int(end[is_open].max()) + gap_us + lateness_us + MICROS_PER_DAY) // 1000 + 1
+            keep = np.repeat(is_open, now["events"].to_numpy())
+            live = now[is_open]
+            state.update((user[keep].tolist(), t[keep].tolist(), ids[keep].tolist(), booked[keep].tolist(),
+                          *[live[c].tolist() for c in _KEY + _VALUES]))
+            wake = (int(live["end_us"].max()) + gap_us + lateness_us + MICROS_PER_DAY) // 1000 + 1
             state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs() + 1))
         else:
             state.remove()
@@ -102,12 +110,21 @@ def session_updates(gap_us: int, lateness_us: int):
     return update
 
 
-def sessionize_stream(events: DataFrame, gap_minutes: int = 30, lateness_days: int = 6) -> DataFrame:
+def sessionize_stream(events: DataFrame, gap_minutes: int = 30, lateness_days: int = 6,
+                      buckets: int = 256) -> DataFrame:
     """Session upserts of a stream with ``user_id``, ``event_id``, ``date_time``, ``is_booking``
-    and a watermarked ``event_time``."""
+    and a watermarked ``event_time``.
+
+    Users are hashed into ``buckets`` groups; each group's users are cut into
+    sessions in one vectorised call, and its state holds only those users'
+    open sessions. More buckets mean smaller state rows; fewer mean fewer
+    Python calls per micro-batch.
+    """
     fn = session_updates(gap_minutes * 60_000_000, lateness_days * MICROS_PER_DAY)
-    return events.select("user_id", "event_id", "is_booking", "event_time", micros("date_time").alias("t_us")).groupBy(
-        "user_id").applyInPandasWithState(fn, UPDATE_SCHEMA, STATE_SCHEMA, "update", "EventTimeTimeout")
+    return events.select(
+        F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"), "user_id", "event_id", "is_booking",
+        "event_time", micros("date_time").alias("t_us"),
+    ).groupBy("bucket").applyInPandasWithState(fn, UPDATE_SCHEMA, STATE_SCHEMA, "update", "EventTimeTimeout")
 
 
 def read_sessions(spark, path: str) -> DataFrame:
