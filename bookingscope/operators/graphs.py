@@ -76,7 +76,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000, a: str = "a",
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
+    # The edge list is often a long lazy pipeline; it is computed once, here.
+    e = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).checkpoint()
     sym = (e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where("u <> v").distinct()
            .repartition(parts, "v").checkpoint().cache())
     labels = (e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()

@@ -22,7 +22,11 @@ def destination_moves(searches: DataFrame) -> DataFrame:
 
 def destination_transition_rank(searches: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of destinations over users' moves, with their in- and out-move counts."""
-    edges = destination_moves(searches)
+    from bookingscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(searches.sparkSession)
+    # The moves feed both the ranking and the move counts: computed once.
+    edges = destination_moves(searches).checkpoint()
     ranks = pagerank(edges, damping=damping)
     ins = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").cast("bigint").alias("in_moves"))
     outs = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("bigint").alias("out_moves"))
