@@ -268,12 +268,17 @@ def repeat_search_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_search_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the passing events as a clean table and returns the quarantine it writes beside it."""
-    from bookingscope.session import materialize
+    """Writes the clean events and the quarantine in one pass; returns the quarantine.
+
+    The checked events are written once, partitioned by ``passed``: the
+    ``passed=true`` folder is the clean table and the ``passed=false`` folder
+    holds the failing events with their reason.
+    """
+    from bookingscope.session import work_dir
 
-    clean, failing = E.validate_search_dates(_searches(spark, data_dir))
-    materialize(clean, "validate_search_dates_clean")
-    return materialize(failing, "validate_search_dates_quarantine")
+    out = f"{work_dir(spark, 'validate_search_dates')}/checked"
+    E.checked_search_dates(_searches(spark, data_dir)).write.partitionBy("passed").parquet(out)
+    return spark.read.parquet(out).where(~F.col("passed")).select("event_id", "reason")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -257,6 +257,12 @@ def search_date_reason() -> Column:
             .when(ci < F.to_date("date_time"), F.lit("past_checkin")))
 
 
+def checked_search_dates(searches: DataFrame) -> DataFrame:
+    """Every distinct event with ``reason`` (its first broken rule, or NULL) and ``passed``."""
+    reason = search_date_reason()
+    return distinct_events(searches).select("*", reason.alias("reason"), reason.isNull().alias("passed"))
+
+
 def validate_search_dates(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean events, failing events with their first broken rule)``."""
     ev = distinct_events(searches).withColumn("reason", search_date_reason())
@@ -325,8 +331,12 @@ def heavy_hitter_destinations_approx(searches: DataFrame, min_share: float = 0.0
     keeps every destination within ``slack`` below the threshold too, as the
     approximate form allows.
     """
+    from bookingscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(searches.sparkSession)
     ev = distinct_events(searches, "srch_destination_id")
-    counts = ev.groupBy("srch_destination_id").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per destination, written once: the total and the shares both read it.
+    counts = ev.groupBy("srch_destination_id").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     total = counts.agg(F.sum("_c")).first()[0] or 0
     if total == 0:
         return counts.select("srch_destination_id", F.lit(0.0).alias("share_estimate")).limit(0)
