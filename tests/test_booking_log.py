@@ -114,3 +114,20 @@ def test_downsamples_keep_lines_unchanged_within_bounds(spark, sf001):
             assert abs(got - m / 2) <= 3 * math.sqrt(m) / 2
     again = downsample_booking_lines(lines.repartition(5)).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, jobs.downsample_booking_lines(spark, sf001).collect()))
+
+
+def test_registered_jobs_write_what_they_return(spark, sf001):
+    import glob
+    import os
+
+    from bookingscope import jobs
+    from bookingscope.session import checkpoint_root
+
+    rows = jobs.hotel_cluster_bookings(spark, sf001).collect()
+    root = checkpoint_root(spark).replace("file:", "", 1)
+    folder = max(glob.glob(os.path.join(root, "hotel_cluster_bookings-*", "tsv")), key=os.path.getmtime)
+    written = []
+    for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        written += [line.rstrip("\n") for line in open(path, encoding="utf-8")]
+    assert written == [f"{r.hotel_cluster}\t{r.bookings}" for r in rows]
+    assert rows == sorted(rows, key=lambda r: r.hotel_cluster.encode())
