@@ -40,15 +40,17 @@ def _as_tsv(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
 
 
 def _as_table(spark: SparkSession, name: str, result: DataFrame, **side: DataFrame) -> DataFrame:
-    """Write ``result`` as a Parquet table, and each ``side`` output (a quarantine) beside it."""
-    from bookingscope.session import materialize, work_dir
+    """Write ``result`` as a Parquet table, and each ``side`` output (a quarantine) beside it.
 
-    kept = materialize(result, name)
-    if side:
-        folder = work_dir(spark, name)
-        for side_name, df in side.items():
-            df.write.parquet(f"{folder}/{side_name}")
-    return kept
+    Everything goes under one run folder: ``table`` and one folder per side output.
+    """
+    from bookingscope.session import work_dir
+
+    folder = work_dir(spark, name)
+    result.write.parquet(f"{folder}/table")
+    for side_name, df in side.items():
+        df.write.parquet(f"{folder}/{side_name}")
+    return spark.read.parquet(f"{folder}/table")
 
 
 # ----------------------------------------------------------- booking log
