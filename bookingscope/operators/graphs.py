@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookingscope.session import ensure_checkpoint_dir
-
+from bookingscope.session import ensure_checkpoint_dir, materialize
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 200,
@@ -63,36 +62,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000, a: str = "a", b: str = "b",
-                         partitions: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node with the smallest node id reachable from it (undirected edges).
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes. The symmetric
-    edges are partitioned by their target and the labels by node into the
-    same partitions once, so a round shuffles only the per-task smallest
-    offers.
+    Alternates two steps until nothing changes. In the first, every node links
+    its larger neighbours to the smallest id it knows; in the second, it links
+    itself and its smaller neighbours to that id. Chains at least halve each
+    time, so a component with a long diameter needs few rounds. Both steps are
+    a minimum per node, combined before the shuffle, and a join that Spark can
+    split where a node has very many edges.
+
+    Edges with a null end are ignored. Each round's edges are written to the
+    shared checkpoint folder, so the lineage stays one round long.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The edge list is often a long lazy pipeline; it is computed once, here.
-    e = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).checkpoint()
-    sym = (e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where("u <> v").distinct()
-           .repartition(parts, "v").checkpoint().cache())
-    labels = (e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
-              .select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint())
-    for i in range(max_rounds):
-        offers = sym.join(labels.select(F.col("node").alias("v"), F.col("label").alias("l")), "v").groupBy("u").agg(
-            F.min("l").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("u", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"), F.col("label").alias("old"))
-        # Written to the shared folder each round: later rounds plan and recompute from it alone.
-        new = new.checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = new.drop("old")
-        if changed == 0:
-            break
-    sym.unpersist()
-    return labels
+    links = materialize(
+        edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct(), "component-edges")
+    nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    links = links.where("u <> v")
+    before = None
+    while before != (now := tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())):
+        before = now
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
+        links = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = links.join(least, "u").select(F.explode(F.array(
+            F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")).select(
+            "e.*").where("u <> v").distinct()
+        links = materialize(links, "component-edges")
+    return nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("label"))
