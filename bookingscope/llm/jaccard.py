@@ -23,8 +23,8 @@ from bookingscope.llm.blocks import deal, smallest_reachable
 from bookingscope.operators.graphs import connected_components
 from bookingscope.session import materialize
 
-#: Words whose sets are compared in one task; about 25 MB of text.
-TASK_WORDS = 4_000_000
+#: Words whose sets are compared in one task; about 6 MB of text.
+TASK_WORDS = 1_000_000
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 256) -> tuple[int, int]:
@@ -100,8 +100,13 @@ def compare(n: int, similarity: float):
         out = {"text_id": [], "links": [], "root": []}
         if rows:
             batch = rows[0]
-            grams, text, ids, _ = W.shingles(batch.column("text"), n)
-            ends = np.searchsorted(text, np.arange(len(ids) + 1))
+            grams, ids = [], []
+            for part in W.runs(batch):
+                found, text, part_ids, _ = W.shingles(part.column("text"), n)
+                ends = np.searchsorted(text, np.arange(len(part_ids) + 1))
+                grams += [np.unique(found[a:b]) for a, b in zip(ends, ends[1:])]
+                ids.append(part_ids)
+            ids = np.concatenate(ids)
             wanted, copies, group, block, left, right = (
                 batch.column(c).to_numpy() for c in ("text_id", "copies", "group", "block", "left", "right"))
             order = np.lexsort((wanted, right, left, group))
@@ -114,7 +119,7 @@ def compare(n: int, similarity: float):
                 at = at[np.unique(wanted[at], return_index=True)[1]]
                 if len(at) < 2:
                     continue
-                sets = [np.unique(grams[ends[i]:ends[i + 1]]) for i in at]
+                sets = [grams[i] for i in at]
                 sizes = np.array([len(s) for s in sets])
                 common = shared_counts(sets)
                 links = common / (sizes[:, None] + sizes[None, :] - common) >= similarity

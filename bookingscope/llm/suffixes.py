@@ -31,8 +31,8 @@ WINDOW = 200
 #: Bytes of the substrings whose smallest hash anchors a window.
 ANCHOR = 48
 #: Bytes of text whose suffixes are sorted in one task.
-TASK_BYTES = 4 << 20
-RUN_BYTES = 2 << 20
+TASK_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:

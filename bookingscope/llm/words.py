@@ -23,7 +23,7 @@ LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 SPACES = np.zeros(256, bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
 #: Texts are handled in runs of about this many bytes, which bounds a task's memory.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 _powers = {}
 
