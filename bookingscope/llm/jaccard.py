@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bookingscope import tables
 from bookingscope.llm import words as W
 from bookingscope.llm.blocks import deal, smallest_reachable
+from bookingscope.llm.keyfilter import key_filter, maybe_in
 from bookingscope.operators.graphs import connected_components
 from bookingscope.session import materialize
 
@@ -158,8 +159,9 @@ def similar_documents(documents: DataFrame, similarity: float = 0.8, n: int = 5,
     groups = connected_components(candidates, "text_id", "first").select(F.col("node").alias("text_id"), F.col("label").alias("group"))
     members = materialize(texts.join(groups, "text_id"), "jaccard-members")
     tasks = deal(members, "group", "text_id", F.col("n_words"), task_words).withColumnRenamed("doc_id", "member_id")
+    wanted = key_filter(members.select(F.xxhash64("doc_id").alias("id")), "id")
     checked = materialize(
-        plain.join(tasks, F.col("doc_id").eqNullSafe(F.col("member_id")))
+        plain.where(maybe_in(F.xxhash64("doc_id"), wanted)).join(tasks, F.col("doc_id").eqNullSafe(F.col("member_id")))
         .select("task", "group", "left", "right", "block", "text_id", "copies", "text")
         .groupBy("task").applyInArrow(compare(n, similarity), "text_id long, links long, root long"), "jaccard-links")
     labels = connected_components(checked, "text_id", "root").withColumnRenamed("node", "text_id")
@@ -178,14 +180,18 @@ def similar_documents(documents: DataFrame, similarity: float = 0.8, n: int = 5,
 def drop_similar(documents: DataFrame, similarity: float = 0.8, n: int = 5) -> DataFrame:
     """Keep one document of each class of ``similar_documents``: the one with the smallest doc_id.
 
-    All columns are returned. Rows without words stay, but for exact repeats.
+    All columns are returned. Rows without words stay.
     """
-    chosen = similar_documents(documents, similarity, n).where("chosen").select(
-        F.col("doc_id").alias("_chosen_id"), F.col("text_hash").alias("_chosen_hash")).distinct()
-    row = [F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"))]
-    once = Window.partitionBy("_chosen_id", "_chosen_hash").orderBy("_chosen_hash")
-    return (documents.join(chosen, row[0].eqNullSafe(F.col("_chosen_id")) & (row[1] == F.col("_chosen_hash")))
-            .withColumn("_copy", F.row_number().over(once)).where("_copy = 1").drop("_copy", "_chosen_id", "_chosen_hash"))
+    linked = materialize(similar_documents(documents, similarity, n).where("n_links > 0").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "chosen").distinct(), "jaccard-linked")
+    # Most documents are like no other; only those that may be linked are shuffled.
+    touched = maybe_in(F.xxhash64("_row_id", "_row_hash"), key_filter(linked.select(F.xxhash64("_id", "_hash").alias("row")), "row"))
+    rows = documents.withColumns({"_row_id": F.col("doc_id").cast("long"), "_row_hash": F.xxhash64(F.col("text").cast("string"))})
+    once = F.row_number().over(Window.partitionBy("_row_id", "_row_hash").orderBy("_row_hash"))
+    kept = rows.where(touched).join(
+        linked.withColumnRenamed("chosen", "_chosen"), F.col("_row_id").eqNullSafe(F.col("_id")) & (F.col("_row_hash") == F.col("_hash")), "left"
+    ).withColumn("_copy", once).where("_chosen is null or (_chosen and _copy = 1)")
+    return kept.select(*documents.columns).unionByName(rows.where(~touched).select(*documents.columns))
 
 
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

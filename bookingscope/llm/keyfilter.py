@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BITS = 1 << 26
 #: Bits in one row of Spark's bitmap functions.
@@ -29,14 +30,12 @@ def key_filter(keys: DataFrame, column: str, bits: int = BITS):
     return keys.sparkSession.sparkContext.broadcast(table.ravel())
 
 
-def possible(rows: DataFrame, column: str, table) -> DataFrame:
-    """The rows whose key may be in the filtered table; rows with a null key are left out."""
-    def run(batches):
+def maybe_in(key: Column, table) -> Column:
+    """Whether a long key may be in the filtered table; never false for one that is. Other columns stay out of Python."""
+    @F.arrow_udf(T.BooleanType())
+    def test(keys: pa.Array) -> pa.Array:
         bits = table.value
-        for batch in batches:
-            keys = batch.column(column)
-            slots = np.mod(keys.fill_null(0).to_numpy(zero_copy_only=False), len(bits) * 8)
-            found = (bits[slots >> 3] >> (slots & 7)) & 1 == 1
-            yield batch.filter(pa.array(found & keys.is_valid().to_numpy(zero_copy_only=False)))
+        slots = np.mod(keys.fill_null(0).to_numpy(zero_copy_only=False), len(bits) * 8)
+        return pa.array((bits[slots >> 3] >> (slots & 7)) & 1 == 1)
 
-    return rows.mapInArrow(run, rows.schema)
+    return test(key)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from bookingscope import tables
 from bookingscope.llm import words as W
 from bookingscope.llm.blocks import deal
-from bookingscope.llm.keyfilter import key_filter, possible
+from bookingscope.llm.keyfilter import key_filter, maybe_in
 from bookingscope.session import materialize
 
 WINDOW = 200
@@ -140,7 +140,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
     """
     every = materialize(regions(texts, window, anchor), "suffix-regions")
     twice = every.groupBy("anchor").count().where("count > 1")
-    likely = materialize(possible(every, "anchor", key_filter(twice, "anchor")), "suffix-likely")
+    likely = materialize(every.where(maybe_in(F.col("anchor"), key_filter(twice, "anchor"))), "suffix-likely")
     distinct = materialize(likely.groupBy("anchor", "region").agg(
         F.count("*").alias("copies"), F.first("key").alias("key"), F.first("start").alias("start"),
         F.first("windows").alias("windows")), "suffix-distinct")
@@ -151,7 +151,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
     sorted_ = materialize(distinct.join(several, "anchor"), "suffix-compared")
     tasks = deal(sorted_, "anchor", "region", F.col("windows") + window - 1, task_bytes)
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + window - 1)
-    pieces = possible(texts, "key", key_filter(sorted_, "key")).join(tasks, "key").select(
+    pieces = texts.where(maybe_in(F.col("key"), key_filter(sorted_, "key"))).join(tasks, "key").select(
         "task", "region", "key", F.col("start").cast("long").alias("start"), piece.alias("bytes"))
     partly = pieces.groupBy("task").applyInArrow(compare_regions(window), "key long, start long, end long")
     return whole.unionByName(partly)
@@ -191,8 +191,12 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, text: str = "text
     by_key = spans.select("key", F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")).alias("span")).distinct().groupBy(
         F.col("key").alias("_key")).agg(F.collect_list("span").alias("_spans"))
     by_key = materialize(by_key.select("_key", merge_spans("_spans").alias("_removed")), "suffix-spans")
-    rows = documents.drop("removed", "kept").withColumn("_text_key", key).join(by_key, F.col("_text_key") == F.col("_key"), "left")
     none = F.array().cast(SPANS)
+    rows = documents.drop("removed", "kept").withColumn("_text_key", key)
+    # Most texts have nothing to remove; only the others are shuffled.
+    touched = maybe_in(F.col("_text_key"), key_filter(by_key, "_key"))
+    rows = rows.where(touched).join(by_key, F.col("_text_key") == F.col("_key"), "left").unionByName(
+        rows.where(~touched).withColumns({"_key": F.lit(None).cast("long"), "_removed": F.lit(None).cast(SPANS)}))
     rows = rows.withColumn("removed", F.coalesce("_removed", none)).drop("_text_key", "_key", "_removed")
     data = content.cast("binary")
     # What is kept lies between the end of one removed span and the start of the next.
