@@ -74,7 +74,7 @@ def ask(order: int, buckets: int):
             if n == 0:
                 singles[np.searchsorted(keys, seen)] = True
         # Sorted keys: every bucket is a range of hashes.
-        edges = np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets))
+        edges = np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets))
         cut = list(zip(edges, [*edges[1:], len(keys)]))
         return pa.table({"block": pa.array([table["block"][0].as_py()] * buckets), "bucket": pa.array(range(buckets)),
                          "grams": pa.array([keys[a:b].tobytes() for a, b in cut], pa.binary()),
