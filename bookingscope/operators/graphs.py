@@ -1,10 +1,8 @@
 """Iterative graph algorithms as DataFrame loops: PageRank and connected components.
 
-Each round is one join and one aggregate over the edge table. Only a scalar
-per round (the dangling mass, the largest change, the number of changed
-labels) reaches the driver. Every round's state is checkpointed to the
-shared checkpoint folder: the lineage stays one round long, so planning does
-not grow with the rounds and a lost executor costs at most one round.
+Only scalars reach the driver: how far ranks moved, or a checksum of the
+links. State is written to the shared checkpoint folder every few rounds, so
+planning does not grow with the rounds and a lost executor costs little.
 """
 
 from __future__ import annotations
@@ -12,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookingscope.session import ensure_checkpoint_dir, materialize
+from bookingscope.session import materialize
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 200,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, rounds: int = 10,
              src: str = "src", dst: str = "dst", weight: str = "weight", partitions: int | None = None) -> DataFrame:
     """PageRank of every node in a weighted directed graph; ranks sum to 1.
 
@@ -23,43 +21,37 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     to their weight; the rank of nodes without out-edges is spread evenly over
     all nodes; every node also gets ``(1 - damping) / N``.
 
-    The edges are hash-partitioned by source once, and the ranks by node into
-    the same number of partitions, so each round's edge-rank join reads both
-    sides in place: only the per-task partial in-flows are shuffled.
+    What is spread evenly only scales the ranks, so it is left out of the loop
+    and made up for at the end. Ranks are written and compared every ``rounds``
+    rounds, until they move by less than ``tol`` or rounding stops them from
+    settling further. Edges and nodes stay partitioned by node, so a round
+    shuffles only the per-task partial in-flows.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
+    e = materialize(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")), "rank-edges")
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    e = (e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-         .repartition(parts, "src").checkpoint().cache())
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).repartition(parts, "node").checkpoint()
+    nodes = e.select(F.explode(F.array("src", "dst")).alias("node")).distinct().repartition(parts, "node").sortWithinPartitions("node").cache()
+    e = e.join(out_w, "src").select("src", "dst", (damping * F.col("w") / F.col("out_w")).alias("p")).repartition(
+        parts, "src").sortWithinPartitions("src").cache()
     n = nodes.count()
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).cache()
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_rounds):
-        flow = e.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("rank")).alias("inflow"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "has_out", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("old"))
-        # Written to the shared folder each round: later rounds plan and recompute from it alone.
-        new = new.checkpoint()
-        # One pass gives both the largest change and the next round's dangling mass.
-        delta, dangling = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))),
-                                  F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
-        dangling = dangling or 0.0
-        ranks.unpersist()
-        ranks = new.drop("old")
-        if delta is not None and delta < tol:
-            break
+    base = F.lit((1.0 - damping) / max(1, n))
+    ranks = materialize(nodes.withColumn("rank", base), "ranks")
+    moved, before = (1.0, 2.0) if n else (0.0, 0.0)
+    while tol <= moved < before:
+        new = ranks
+        for _ in range(rounds):
+            flow = e.join(new.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+                F.sum(F.col("p") * F.col("rank")).alias("inflow"))
+            new = nodes.join(flow, "node", "left").select("node", (base + F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        new = materialize(new, "ranks")
+        moved, before = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
+            F.max(F.abs(F.col("rank") - F.col("old")))).first()[0], moved
+        ranks = new
+    total = ranks.agg(F.sum("rank")).first()[0] or 1.0
     e.unpersist()
-    return ranks.select("node", "rank")
+    nodes.unpersist()
+    return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

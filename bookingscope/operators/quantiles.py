@@ -27,10 +27,13 @@ def exact_quantiles(df: DataFrame, group_cols, value: str, qs: dict[str, float],
     """Per group: ``_n`` (non-null values) and one column per entry of ``qs``.
 
     Groups with no non-null value are absent; callers left-join to keep them.
+    A null group is a group like any other: inside a struct, nulls are equal,
+    so the joins below don't lose it.
     """
-    g = [group_cols] if isinstance(group_cols, str) else list(group_cols)
     names = list(qs)
-    vals = df.select(*g, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    keys = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    g = ["_g"]
+    vals = df.select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     eps = 3.0 / accuracy
     lo_q = [max(0.0, qs[n] - eps) for n in names]
     hi_q = [min(1.0, qs[n] + eps) for n in names]
@@ -69,7 +72,7 @@ def exact_quantiles(df: DataFrame, group_cols, value: str, qs: dict[str, float],
     picked = pick(cands.select(*g, "_qi", "_v", "_t")).unionByName(pick(full.select(*g, "_qi", "_v", "_t")))
     wide = picked.groupBy(*g).agg(*[
         F.max(F.when(F.col("_qi") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)])
-    return stats.select(*g, "_n").join(wide, g, "left")
+    return stats.select(*g, "_n").join(wide, g, "left").select("_g.*", "_n", *names)
 
 
 def exact_quantiles_discrete(df: DataFrame, group_cols, value: str, qs: dict[str, float]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bookingscope.operators.graphs import connected_components, pagerank
 from bookingscope.operators.sequences import assign_sessions, with_previous
 from bookingscope.plans.events import distinct_events
+from bookingscope.session import materialize
 
 
 def destination_moves(searches: DataFrame) -> DataFrame:
@@ -22,11 +23,8 @@ def destination_moves(searches: DataFrame) -> DataFrame:
 
 def destination_transition_rank(searches: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of destinations over users' moves, with their in- and out-move counts."""
-    from bookingscope.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(searches.sparkSession)
     # The moves feed both the ranking and the move counts: computed once.
-    edges = destination_moves(searches).checkpoint()
+    edges = materialize(destination_moves(searches), "destination-moves")
     ranks = pagerank(edges, damping=damping)
     ins = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").cast("bigint").alias("in_moves"))
     outs = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("bigint").alias("out_moves"))
