@@ -10,17 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A strict signed decimal integer: optional sign, then ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Lenient month/day/year hour:minute; each number has 1 to 4 digits and
 # anything after the minutes is ignored.
 LENIENT_TIMESTAMP = r"^\s*(\d{1,4})/(\d{1,4})/(\d{1,4}) +(\d{1,4}):(\d{1,4})(?!\d)"
 
 # The canonical form MM/dd/yyyy HH:mm with nothing after it.
-STANDARD_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+STANDARD_TIMESTAMP = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 
 # A calendar date written exactly yyyy-MM-dd.
-ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:
@@ -35,7 +35,7 @@ def split_fields(line, sep: str = ",") -> Column:
     last field is empty loses one.
     """
     escaped = "\\t" if sep == "\t" else "\\" + sep if sep in ".|+*?^$()[]{}\\" else sep
-    stripped = F.regexp_replace(_col(line), f"(?:{escaped})+$", "")
+    stripped = F.regexp_replace(_col(line), f"(?:{escaped})+\\z", "")
     return F.split(stripped, escaped)
 
 

@@ -279,8 +279,9 @@ def validate_search_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     from bookingscope.session import work_dir
 
     out = f"{work_dir(spark, 'validate_search_dates')}/checked"
-    E.checked_search_dates(_searches(spark, data_dir)).write.partitionBy("passed").parquet(out)
-    return spark.read.parquet(out).where(~F.col("passed")).select("event_id", "reason")
+    checked = E.checked_search_dates(_searches(spark, data_dir))
+    checked.write.partitionBy("passed").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).where(~F.col("passed")).select("event_id", "reason")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

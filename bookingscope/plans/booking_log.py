@@ -20,6 +20,7 @@ from bookingscope.sources.logs import (
     BOOKING_LOG_COLUMNS,
     POS,
     bad_child_count,
+    child_count,
     booked,
     booking_line_reason,
     family_booked_guarded,
@@ -99,7 +100,7 @@ def family_destination_counts_quarantine(lines: DataFrame) -> tuple[DataFrame, D
     """
     valid = valid_booking_lines(lines)
     quarantine = valid.where(bad_child_count()).select("file_name", "line_offset", "line")
-    good = valid.where(~bad_child_count() & family_booked_guarded())
+    good = valid.where(booked() & (child_count() > 0))
     counts = count_by_key(good.select(field("f", POS["srch_destination_id"]).alias("destination_id")),
                           "destination_id", name="bookings")
     return sort_by_key(counts, "destination_id"), quarantine

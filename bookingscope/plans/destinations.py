@@ -91,6 +91,8 @@ def destination_kmeans(destinations: DataFrame, k: int = 20, seed: int = 42, max
         if changed == 0 and not missing:
             break
         previous = labels.withColumnRenamed("segment", "previous_segment")
+    else:
+        raise RuntimeError(f"points still change segments after {max_rounds} rounds")
     final = pts.mapInPandas(_assign(centroids), schema)
     if centroids_out:
         spark = destinations.sparkSession

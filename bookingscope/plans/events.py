@@ -25,9 +25,13 @@ def booked() -> Column:
 
 
 def distinct_events(searches: DataFrame, *cols: str) -> DataFrame:
-    """One row per ``event_id`` with the given columns (all columns when none given)."""
+    """Each event once, with ``event_id`` and the given columns (all columns when none given).
+
+    Copies of an event are equal in every column, so a filter on ``searches``
+    may come first; it then reaches the scan and thins out the shuffle.
+    """
     cols = [c for c in (cols or searches.columns) if c != "event_id"]
-    return searches.select("event_id", *cols).dropDuplicates(["event_id"])
+    return searches.select("event_id", *cols).distinct()
 
 
 def _n(cond: Column) -> Column:
@@ -67,7 +71,7 @@ def booking_conversion_by_channel(searches: DataFrame) -> DataFrame:
 
 def bookings_rollup_geo(searches: DataFrame) -> DataFrame:
     """Booking totals by continent > country > market with every subtotal and a grand total."""
-    ev = distinct_events(searches, "hotel_continent", "hotel_country", "hotel_market", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "hotel_continent", "hotel_country", "hotel_market", "is_booking")
     rolled = ev.rollup("hotel_continent", "hotel_country", "hotel_market").agg(
         F.count(F.lit(1)).alias("bookings"), F.grouping_id().alias("_g"))
     level = (F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 2)
@@ -85,7 +89,7 @@ def destination_bookings_enriched(searches: DataFrame, destinations: DataFrame)
     The lookup does not grow with the feed; Spark broadcasts it only when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
-    ev = distinct_events(searches, "srch_destination_id", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "srch_destination_id", "is_booking")
     counts = ev.groupBy("srch_destination_id").agg(F.count(F.lit(1)).alias("bookings"))
     lookup = destinations.select(
         F.col("destination_id").alias("srch_destination_id"),
@@ -100,7 +104,7 @@ def destination_bookings_enriched(searches: DataFrame, destinations: DataFrame)
 def country_top_destinations_enriched(searches: DataFrame, destinations: DataFrame,
                                       k: int = 14) -> DataFrame:
     """Per lookup country, the ``k`` destinations with most booking events."""
-    ev = distinct_events(searches, "srch_destination_id", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "srch_destination_id", "is_booking")
     counts = ev.groupBy("srch_destination_id").agg(F.count(F.lit(1)).alias("bookings"))
     joined = counts.join(destinations.select(
         F.col("destination_id").alias("srch_destination_id"), "country_id"), "srch_destination_id")
@@ -117,7 +121,7 @@ def stay_nights(ci: Column, co: Column) -> Column:
 
 def stay_nights_histogram(searches: DataFrame) -> DataFrame:
     """Booked stays per length in nights; unusable date pairs under NULL."""
-    ev = distinct_events(searches, "srch_ci", "srch_co", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "srch_ci", "srch_co", "is_booking")
     return (ev.groupBy(stay_nights(F.col("srch_ci"), F.col("srch_co")).cast("int").alias("nights"))
             .agg(F.count(F.lit(1)).alias("bookings"))
             .orderBy(F.col("nights").asc_nulls_last()))
@@ -125,7 +129,7 @@ def stay_nights_histogram(searches: DataFrame) -> DataFrame:
 
 def booking_window_stats(searches: DataFrame) -> DataFrame:
     """Per channel: bookings, mean / lower median / max days from booking to check-in."""
-    ev = distinct_events(searches, "channel", "srch_ci", "date_time", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "channel", "srch_ci", "date_time", "is_booking")
     lead = ev.select("channel", F.datediff(parse_iso_date(F.col("srch_ci")),
                                            F.to_date("date_time")).alias("lead")).where(F.col("lead").isNotNull())
     base = lead.groupBy("channel").agg(
@@ -139,7 +143,7 @@ def booking_window_stats(searches: DataFrame) -> DataFrame:
 
 def family_share_by_destination(searches: DataFrame) -> DataFrame:
     """Per destination with bookings: the share made by parties with children."""
-    ev = distinct_events(searches, "srch_destination_id", "srch_children_cnt", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "srch_destination_id", "srch_children_cnt", "is_booking")
     return ev.groupBy("srch_destination_id").agg(
         F.count(F.lit(1)).alias("bookings"), _n(F.col("srch_children_cnt") > 0).alias("family_bookings"),
     ).withColumn("family_share", F.col("family_bookings") / F.col("bookings")).orderBy(
@@ -170,7 +174,7 @@ def user_activity_features(searches: DataFrame) -> DataFrame:
 
 def daily_cluster_running_totals(searches: DataFrame) -> DataFrame:
     """Daily bookings per cluster with the running total since its first day."""
-    ev = distinct_events(searches, "hotel_cluster", "date_time", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "hotel_cluster", "date_time", "is_booking")
     daily = ev.groupBy("hotel_cluster", F.to_date("date_time").alias("day")).agg(
         F.count(F.lit(1)).alias("bookings"))
     w = Window.partitionBy("hotel_cluster").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -180,7 +184,7 @@ def daily_cluster_running_totals(searches: DataFrame) -> DataFrame:
 
 def market_monthly_share(searches: DataFrame) -> DataFrame:
     """Each market's monthly bookings, share of the month, rank in it and change from last month."""
-    ev = distinct_events(searches, "hotel_market", "date_time", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "hotel_market", "date_time", "is_booking")
     monthly = ev.groupBy(F.trunc("date_time", "month").alias("month"), "hotel_market").agg(
         F.count(F.lit(1)).alias("bookings"))
     in_month = Window.partitionBy("month")
@@ -202,7 +206,7 @@ def destination_daily_anomalies(searches: DataFrame, last_day: str = "2015-12-31
     Zero days count in the trailing mean and population deviation. Sums over
     a range frame on the day number do this without materialising zero rows.
     """
-    ev = distinct_events(searches, "srch_destination_id", "date_time", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "srch_destination_id", "date_time", "is_booking")
     daily = ev.groupBy("srch_destination_id", F.to_date("date_time").alias("day")).agg(
         F.count(F.lit(1)).alias("bookings")).where(F.col("day") <= F.lit(last_day).cast("date"))
     dn = F.datediff("day", F.lit("1970-01-01").cast("date"))
@@ -348,8 +352,8 @@ def heavy_hitter_destinations_approx(searches: DataFrame, min_share: float = 0.0
 
 def stratified_booking_sample(searches: DataFrame, per_cluster: int = 200, seed: int = 42) -> DataFrame:
     """Up to ``per_cluster`` booking events per cluster, uniformly at random, repeatable."""
-    ev = distinct_events(searches, "hotel_cluster", "user_id", "srch_destination_id", "date_time",
-                         "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "hotel_cluster", "user_id", "srch_destination_id", "date_time",
+                         "is_booking")
     picked = capped_sample(ev, 1.0, per_cluster, seed, ["event_id"], group_cols=["hotel_cluster"])
     return picked.select("event_id", "hotel_cluster", "user_id", "srch_destination_id", "date_time")
 
@@ -363,7 +367,7 @@ def sampled_monthly_bookings_estimate(searches: DataFrame, fraction: float = 0.0
     """
     sampled = bernoulli_sample(searches.select("event_id", "date_time", "is_booking"), fraction, seed,
                                ["event_id"])
-    ev = sampled.dropDuplicates(["event_id"]).where(booked())
+    ev = sampled.where(booked()).dropDuplicates(["event_id"])
     s = F.col("sampled_bookings").cast("double")
     half = F.lit(z) * F.sqrt(s + F.lit(z * z / 4))
     scale = F.lit(1.0 / fraction)
@@ -413,7 +417,7 @@ def cluster_bookings_log_vs_feed(lines: DataFrame, searches: DataFrame) -> DataF
     from bookingscope.plans.booking_log import hotel_cluster_bookings
 
     log = hotel_cluster_bookings(lines).withColumnRenamed("bookings", "log_bookings")
-    feed = distinct_events(searches, "hotel_cluster", "is_booking").where(booked()).groupBy(
+    feed = distinct_events(searches.where(booked()), "hotel_cluster", "is_booking").groupBy(
         F.col("hotel_cluster").cast("string").alias("hotel_cluster")).agg(
         F.count(F.lit(1)).alias("feed_bookings"))
     both = log.join(feed, "hotel_cluster", "full")
@@ -427,7 +431,7 @@ def cluster_pair_cooccurrence(searches: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` cluster pairs booked by the most users (pairs a < b)."""
     from bookingscope.operators.cooccurrence import pair_cooccurrence
 
-    ev = distinct_events(searches, "user_id", "hotel_cluster", "is_booking").where(booked())
+    ev = distinct_events(searches.where(booked()), "user_id", "hotel_cluster", "is_booking")
     pairs = pair_cooccurrence(ev, "user_id", "hotel_cluster").select(
         F.col("label_a").cast("int").alias("cluster_a"), F.col("label_b").cast("int").alias("cluster_b"),
         F.col("entities").alias("users"))

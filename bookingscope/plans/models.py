@@ -141,6 +141,10 @@ def booking_propensity_model(searches: DataFrame, split_day: str = SPLIT_DAY,
     cols = ["date_time", "is_booking", "srch_ci", "srch_co", "orig_destination_distance", *CATEGORICAL, *NUMERIC]
     ev = materialize(_propensity_features(distinct_events(searches, *cols)), "propensity_features")
     train, later = _split(ev, split_day)
+    if train.isEmpty():  # nothing to learn from, so nothing is scored
+        spark = searches.sparkSession
+        return (spark.createDataFrame([], "event_id bigint, p_booking double"), spark.createDataFrame(
+            [(0, None, None, None)], "scored_events bigint, mean_p_booking double, observed_share double, auc double"))
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     dense = [c for c in ev.columns if c not in ("event_id", "date_time", "label", *CATEGORICAL)]
     pipeline = Pipeline(stages=[
@@ -203,6 +207,8 @@ def destination_recommendations(searches: DataFrame, k: int = 10, active_days: i
 
     ev = materialize(distinct_events(searches, "user_id", "srch_destination_id", "date_time"),
                      "recommendation_events")
+    if ev.isEmpty():
+        return searches.sparkSession.createDataFrame([], "user_id bigint, rank int, destination_id bigint, score double")
     ev, users = _int_ids(ev, "user_id", "u")
     ev, places = _int_ids(ev, "srch_destination_id", "d")
     pairs = ev.groupBy("u", "d").agg(F.count(F.lit(1)).cast("float").alias("n"))

@@ -90,7 +90,8 @@ def property_price_summary(lines: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
     )
     med = exact_quantiles(kept.where(F.col("price").isNotNull()), ["prop_id"], "price", {"median_price": 0.5})
-    return base.join(med.drop("_n"), ["prop_id"], "left").select(
+    med = med.select(F.col("prop_id").alias("_prop"), "median_price")
+    return base.join(med, F.col("prop_id").eqNullSafe(F.col("_prop")), "left").select(
         "prop_id", "appearances", "searches", "min_price", "median_price", "max_price")
 
 

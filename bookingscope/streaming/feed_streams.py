@@ -72,8 +72,8 @@ def stream_dedup_events(spark: SparkSession, source: str, out_dir: str, schema:
 def stream_cluster_booking_counts(spark: SparkSession, source: str, out_dir: str, schema: StructType,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Live distinct booking counts per cluster; each batch upserts the clusters it changed."""
-    events = _deduped(read_feed(spark, source, schema, max_files_per_trigger))
-    counts = events.where("is_booking = 1").groupBy("hotel_cluster").agg(F.count(F.lit(1)).alias("bookings"))
+    events = _deduped(read_feed(spark, source, schema, max_files_per_trigger).where("is_booking = 1"))
+    counts = events.groupBy("hotel_cluster").agg(F.count(F.lit(1)).alias("bookings"))
     _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{out_dir}/counts")),
          out_dir, "counts")
     return read_latest_per_key(spark, f"{out_dir}/counts", ["hotel_cluster"],
@@ -83,9 +83,8 @@ def stream_cluster_booking_counts(spark: SparkSession, source: str, out_dir: str
 def stream_hourly_bookings(spark: SparkSession, source: str, out_dir: str, schema: StructType,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Bookings per event-time hour and hotel continent; windows stay open for late events."""
-    events = _deduped(read_feed(spark, source, schema, max_files_per_trigger))
-    hourly = (events.where("is_booking = 1")
-              .groupBy(F.window("event_time", "1 hour"), "hotel_continent")
+    events = _deduped(read_feed(spark, source, schema, max_files_per_trigger).where("is_booking = 1"))
+    hourly = (events.groupBy(F.window("event_time", "1 hour"), "hotel_continent")
               .agg(F.count(F.lit(1)).alias("bookings"))
               .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "hotel_continent",
                       "bookings"))
@@ -100,13 +99,16 @@ def stream_watermarked_hourly_bookings(spark: SparkSession, source: str, out_dir
                                        delay: str = "2 hours") -> DataFrame:
     """Hourly booking counts emitted once, when event time passes the hour by ``delay``.
 
-    Rows arriving after their window closed are dropped. Only closed windows
-    are written, so the last ``delay`` of event time stays in state until
-    newer events arrive.
+    Rows arriving after their window closed are dropped; a late row whose
+    window is still open counts. Copies are told apart per window, so an event
+    is forgotten only when its window closes. Clicks advance event time too.
+    Only closed windows are written, so the last ``delay`` of event time stays
+    in state until newer events arrive.
     """
-    events = _deduped(read_feed(spark, source, schema, max_files_per_trigger), delay)
+    events = read_feed(spark, source, schema, max_files_per_trigger).withWatermark("event_time", delay).withColumn(
+        "window", F.window("event_time", "1 hour")).dropDuplicates(["event_id", "window"])
     hourly = (events.where("is_booking = 1")
-              .groupBy(F.window("event_time", "1 hour"), "hotel_continent")
+              .groupBy("window", "hotel_continent")
               .agg(F.count(F.lit(1)).alias("bookings"))
               .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "hotel_continent",
                       "bookings"))

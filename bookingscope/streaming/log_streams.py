@@ -23,13 +23,17 @@ INGEST_COLUMNS = ["file_name", "line_offset", "hotel_cluster", "is_booking", "sr
                   "srch_children_cnt", "hotel_country", "user_location_region"]
 
 
-def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of text lines with their file's metadata."""
-    raw = (spark.readStream.schema("value string, file_name string")
-           .option("maxFilesPerTrigger", max_files_per_trigger)
-           .text(landing))
-    return raw.select(
-        F.col("value").alias("line"), F.col("file_name").alias("logical_name"),
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Folder names are escaped once by the writer, and once more in the path's URI.
+    name = F.regexp_extract(F.col("_metadata.file_path"), "/file_name=([^/]*)/", 1)
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return reader.text(landing).select(
+        F.col("value").alias("line"), F.when(name != "", name).alias("logical_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"))
 
@@ -55,7 +59,7 @@ def _run(stream: DataFrame, fn, out_dir: str, name: str) -> None:
 
 
 def stream_booking_log_ingest(spark: SparkSession, landing: str, out_dir: str,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Load each new booking-log file's valid lines into ``<out_dir>/table``; quarantine the rest."""
     table_w, quarantine_w = batch_writer(f"{out_dir}/table"), batch_writer(f"{out_dir}/quarantine")
 
@@ -70,7 +74,7 @@ def stream_booking_log_ingest(spark: SparkSession, landing: str, out_dir: str,
 
 
 def incremental_cluster_bookings(spark: SparkSession, landing: str, out_dir: str,
-                                 max_files_per_trigger: int = 1) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-cluster booking counts kept current as booking-log files land.
 
     Each batch of new files adds its own counts as a delta; the table is the
@@ -87,7 +91,7 @@ def incremental_cluster_bookings(spark: SparkSession, landing: str, out_dir: str
 
 
 def stream_monthly_weekend_split(spark: SparkSession, landing: str, out_dir: str,
-                                 max_files_per_trigger: int = 1) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The monthly weekend/weekday split of the stay log, updated as stay-log files land."""
     deltas = batch_writer(f"{out_dir}/deltas")
 

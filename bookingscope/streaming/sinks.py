@@ -7,6 +7,7 @@ instead of adding to it. Readers combine the batch folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +21,19 @@ def batch_writer(path: str):
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    """Every batch folder's rows with their batch id as ``_batch``."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", _batch bigint")
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows under ``path``; none if nothing has been written there yet. Other errors are raised."""
     try:
-        return reader.parquet(path)
-    except Exception:
-        if schema is None:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema + ", _batch bigint")
+        return spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    """Every batch folder's rows with their batch id as ``_batch``."""
+    return read_or_empty(spark, path, schema + ", _batch bigint") if schema else spark.read.parquet(path)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

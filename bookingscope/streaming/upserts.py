@@ -12,9 +12,8 @@ A run is committed once its marker exists; readers see committed runs only,
 so a run that stopped half way leaves nothing behind that counts, and the
 next run merges its days again. A batch day that a committed run recorded is
 never merged again, so rerunning a batch changes nothing. An event merged by
-an earlier batch is not counted again: copies arrive at most five days after
-the event, so only the ledgers of runs that merged one of the last six batch
-days before the new ones are read.
+an earlier batch is not counted again, however late its copy arrives: copies
+share their event day, so the ledger rows of the new events' days are read.
 
 Each run writes its deltas and ledger once, from the tasks that computed
 them, whatever the number of days it covers: no day passes through one task
@@ -29,23 +28,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOOKBACK_DAYS = 6
+from bookingscope.streaming.sinks import read_or_empty
 
 RUNS_SCHEMA = "batch_day date, run string"
 DELTAS_SCHEMA = "day date, hotel_cluster int, bookings bigint, batch_day date, run string"
-LEDGER_SCHEMA = "event_id bigint, batch_day date, run string"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+LEDGER_SCHEMA = "event_id bigint, batch_day date, day date, run string"
 
 
 def merged_batches(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(batch_day, run)`` for every batch day a committed run merged."""
-    return _read_or_empty(spark, f"{state_dir}/runs", RUNS_SCHEMA)
+    return read_or_empty(spark, f"{state_dir}/runs", RUNS_SCHEMA)
 
 
 def merged_days(spark: SparkSession, state_dir: str) -> list[dt.date]:
@@ -55,7 +47,7 @@ def merged_days(spark: SparkSession, state_dir: str) -> list[dt.date]:
 
 def _committed(spark: SparkSession, state_dir: str, path: str, schema: str) -> DataFrame:
     runs = merged_batches(spark, state_dir).select("run").distinct()
-    return _read_or_empty(spark, f"{state_dir}/{path}", schema).join(runs, "run", "left_semi")
+    return read_or_empty(spark, f"{state_dir}/{path}", schema).join(runs, "run", "left_semi")
 
 
 def daily_cluster_totals(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -85,9 +77,8 @@ def merge_ingest_days(spark: SparkSession, searches: DataFrame, state_dir: str,
         return daily_cluster_totals(spark, state_dir)
     run = uuid.uuid4().hex
     batch = ev.where(F.col("batch_day").isin(todo))
-    since = todo[0] - dt.timedelta(days=LOOKBACK_DAYS)
-    recent_runs = done.where(F.col("batch_day") >= F.lit(since)).select("run").distinct()
-    ledger = _read_or_empty(spark, f"{state_dir}/ledger", LEDGER_SCHEMA).join(recent_runs, "run", "left_semi")
+    first_day, last_day = batch.agg(F.min(F.to_date("date_time")), F.max(F.to_date("date_time"))).first()
+    ledger = _committed(spark, state_dir, "ledger", LEDGER_SCHEMA).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
     fresh = batch.join(ledger.select("event_id"), "event_id", "left_anti")
     first = fresh.groupBy("event_id").agg(
         F.min_by(F.struct("batch_day", F.to_date("date_time").alias("day"), "hotel_cluster"), "batch_day")

@@ -1,7 +1,7 @@
 """Edge cases of the booking-log jobs on small hand-built files."""
 
 import pytest
-from conftest import lines_df
+from line_tables import lines_df
 
 from bookingscope.plans import booking_log as B
 

@@ -1,7 +1,7 @@
 """Count-file loading, merging of re-run attempts, sorting and last-value rules."""
 
 import pytest
-from conftest import lines_df
+from line_tables import lines_df
 
 from bookingscope.plans import count_files as C
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import lines_df
+from line_tables import lines_df
 
 from bookingscope.functions.columns import parse_lenient_timestamp
 from bookingscope.plans import stay_log as S
