@@ -101,62 +101,40 @@ def answer(table: pa.Table) -> pa.Table:
                      "tokens": pa.array(np.where(lead, sums[words].sum(), 0)), "types": pa.array(np.where(lead, words.sum(), 0))})
 
 
-class Automaton:
-    """The part of the model that a block's texts can reach.
-
-    Arcs are kept by (state, word); state 0 has read nothing. An n-gram's
-    probability mixes its share of its context's count with the shorter
-    n-gram's probability, which weighs ``prior`` counts; the failure weight is
-    what that leaves for unseen words.
+def traverse(tokens: np.ndarray, first: np.ndarray, order: int, count, n_tokens: int, n_types: int,
+             prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Walk the automaton over every text of a block; per token, its log10 weight by single words and by the model.
+
+    A state is the longest run of last words, under ``order``, that training
+    has seen; ``length`` is the state that each token finds. Its arc, if the
+    state has one for the token, weighs the n-gram's probability: its share of
+    the state's count, mixed with the shorter n-gram's probability, which
+    weighs ``prior`` counts. If there is none, the failure arc to the next
+    shorter state weighs what that leaves for unseen words. All texts are
+    walked together, as a token's state depends on the words before it only.
     """
-
-    def __init__(self, tokens: np.ndarray, first: np.ndarray, order: int, count, n_tokens: int, n_types: int, prior: float):
-        grams = text_grams(tokens, first, order)
-        self.word = np.unique(tokens, return_inverse=True)[1]
-        share = (count(tokens) + ADDED) / (n_tokens + ADDED * (n_types + 1))
-        self.base = np.log10(share)
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.failure, self.failure_weight = [0], [0.0]
-        states = {0: 0}
-        size = self.size = int(self.word.max()) + 1 if len(tokens) else 1
-        context = np.zeros(len(tokens), np.uint64)
-        for n, gram in enumerate(grams, 1):
-            _, where = np.unique(gram, return_index=True)
-            times = count(gram[where])
-            where, times = (where, times) if n == 1 else (where[(times > 0) & (gram[where] != 0)], times[(times > 0) & (gram[where] != 0)])
-            if n > 1:
-                context[1:] = grams[n - 2][:-1]
-                before = count(context[where])
-                share = share.copy()
-                known = gram != 0
-                all_before = np.where(known, count(context), 0)
-                share[known] = ((count(gram) + prior * share) / (all_before + prior))[known]
-            shorter = np.where(n > 1, grams[max(0, n - 2)], np.uint64(0))
-            keys = [states[c] * size for c in (context[where].tolist() if n > 1 else [0] * len(where))]
-            targets = [0] * len(where)
-            if n < order:  # n-grams seen in training become states, those after which a text ended excepted
-                for i, (g, s, c, t) in enumerate(zip(gram[where].tolist(), shorter[where].tolist(), times.tolist(), tokens[where].tolist())):
-                    if c and t != int(END):
-                        targets[i] = states[g] = len(self.failure)
-                        self.failure.append(states.get(s, 0))
-                        self.failure_weight.append(float(np.log10(prior / (c + prior))))
-            elif order > 1:  # the longest n-grams lead to the state of their last words
-                targets = [states.get(s, 0) for s in shorter[where].tolist()]
-            self.arcs.update(zip((k + w for k, w in zip(keys, self.word[where].tolist())), zip(np.log10(share[where]).tolist(), targets)))
-
-    def score(self, words: list[int]) -> float:
-        """Log10 probability of one text: a single traversal from the empty state."""
-        arcs, failure, weight, size = self.arcs, self.failure, self.failure_weight, self.size
-        state, total = 0, 0.0
-        for word in words:
-            arc = arcs.get(state * size + word)
-            while arc is None:
-                total += weight[state]
-                state = failure[state]
-                arc = arcs.get(state * size + word)
-            total += arc[0]
-            state = arc[1]
-        return total
+    grams = text_grams(tokens, first, order)
+    times = [np.where(gram != 0, count(gram), 0) for gram in grams]
+    inside = np.ones(len(tokens), bool)
+    inside[first[:-1]] = False
+    previous = lambda x: np.where(inside, np.roll(x, 1), 0)
+    share = (times[0] + ADDED) / (n_tokens + ADDED * (n_types + 1))
+    arc, failure, state = [np.log10(share)], [np.zeros(len(tokens))], np.zeros(len(tokens), np.int64)
+    for n in range(2, order + 1):
+        seen_before = previous(times[n - 2])
+        share = np.where(grams[n - 1] != 0, (times[n - 1] + prior * share) / (seen_before + prior), share)
+        arc.append(np.log10(share))
+        failure.append(np.log10(prior / (seen_before + prior)))
+        state[times[n - 2] > 0] = n - 1
+    length, total = previous(state), np.zeros(len(tokens))
+    for n in range(order, 1, -1):
+        here = length == n - 1
+        follows = here & (times[n - 1] > 0)
+        total[follows] += arc[n - 1][follows]
+        fails = here & ~follows
+        total[fails] += failure[n - 1][fails]
+        length = np.where(follows, -1, np.where(fails, n - 2, length))
+    return arc[0], np.where(length == 0, total + arc[0], total)
 
 
 def score_block(order: int, prior: float, n_tokens: int, n_types: int):
@@ -175,12 +153,11 @@ def score_block(order: int, prior: float, n_tokens: int, n_types: int):
             at = np.searchsorted(keys, grams).clip(0, len(keys) - 1)
             return np.where(keys[at] == grams, totals[at], 0)
 
-        automaton = Automaton(tokens, first, order, count, n_tokens, n_types, prior)
-        words = automaton.word.tolist()
+        base, model = traverse(tokens, first, order, count, n_tokens, n_types, prior)
         known = np.concatenate([[0], np.cumsum(count(tokens) > 0)])
         return pa.table({"doc_id": texts["doc_id"], "learned": texts["learned"], "n_tokens": pa.array(np.diff(first)),
-                         "n_known": pa.array(np.diff(known[first])), "base_score": pa.array(np.add.reduceat(automaton.base, first[:-1])),
-                         "score": pa.array([automaton.score(words[a:b]) for a, b in zip(first, first[1:])], pa.float64())})
+                         "n_known": pa.array(np.diff(known[first])), "base_score": pa.array(np.add.reduceat(base, first[:-1])),
+                         "score": pa.array(np.add.reduceat(model, first[:-1]))})
     return run
 
 
