@@ -54,10 +54,10 @@ def text_grams(tokens: np.ndarray, first: np.ndarray, order: int) -> list[np.nda
     return grams
 
 
-def distinct_grams(tokens: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
-    """All distinct n-grams of the texts, sorted by hash."""
-    found = np.unique(np.concatenate([np.unique(g) for g in text_grams(tokens, first, order)]))
-    return found[found != 0]
+def index_grams(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All distinct n-grams of the texts, sorted by hash, and which of them each length has at each token."""
+    keys, item = np.unique(np.concatenate(text_grams(tokens, first, order)), return_inverse=True)
+    return keys, item.reshape(order, -1)
 
 
 def ask(order: int, buckets: int):
@@ -65,14 +65,12 @@ def ask(order: int, buckets: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         tokens, first = token_hashes(table["text"].chunk(0))
-        keys = distinct_grams(tokens, first, order)
+        keys, item = index_grams(tokens, first, order)
         learned = np.repeat(table["learned"].to_numpy(), np.diff(first))
-        counts, singles = np.zeros(len(keys), np.int32), np.zeros(len(keys), bool)
-        for n, grams in enumerate(text_grams(tokens, first, order)):
-            seen, times = np.unique(grams[learned & (grams != 0)], return_counts=True)
-            counts[np.searchsorted(keys, seen)] += times.astype(np.int32)
-            if n == 0:
-                singles[np.searchsorted(keys, seen)] = True
+        counts = np.bincount(item[:, learned].ravel(), minlength=len(keys)).astype(np.int32)
+        counts[keys == 0] = 0  # stands for n-grams that would begin before their text
+        singles = np.zeros(len(keys), bool)
+        singles[item[0, learned]] = True
         # Sorted keys: every bucket is a range of hashes.
         edges = np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets))
         cut = list(zip(edges, [*edges[1:], len(keys)]))
@@ -101,8 +99,7 @@ def answer(table: pa.Table) -> pa.Table:
                      "tokens": pa.array(np.where(lead, sums[words].sum(), 0)), "types": pa.array(np.where(lead, words.sum(), 0))})
 
 
-def traverse(tokens: np.ndarray, first: np.ndarray, order: int, count, n_tokens: int, n_types: int,
-             prior: float) -> tuple[np.ndarray, np.ndarray]:
+def traverse(first: np.ndarray, times: np.ndarray, n_tokens: int, n_types: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """Walk the automaton over every text of a block; per token, its log10 weight by single words and by the model.
 
     A state is the longest run of last words, under ``order``, that training
@@ -112,21 +109,23 @@ def traverse(tokens: np.ndarray, first: np.ndarray, order: int, count, n_tokens:
     weighs ``prior`` counts. If there is none, the failure arc to the next
     shorter state weighs what that leaves for unseen words. All texts are
     walked together, as a token's state depends on the words before it only.
+    ``times`` has the training counts of the n-gram of each length that ends at
+    each token.
     """
-    grams = text_grams(tokens, first, order)
-    times = [np.where(gram != 0, count(gram), 0) for gram in grams]
-    inside = np.ones(len(tokens), bool)
+    order, size = times.shape
+    place = np.arange(size) - np.repeat(first[:-1], np.diff(first))
+    inside = np.ones(size, bool)
     inside[first[:-1]] = False
     previous = lambda x: np.where(inside, np.roll(x, 1), 0)
     share = (times[0] + ADDED) / (n_tokens + ADDED * (n_types + 1))
-    arc, failure, state = [np.log10(share)], [np.zeros(len(tokens))], np.zeros(len(tokens), np.int64)
+    arc, failure, state = [np.log10(share)], [np.zeros(size)], np.zeros(size, np.int64)
     for n in range(2, order + 1):
         seen_before = previous(times[n - 2])
-        share = np.where(grams[n - 1] != 0, (times[n - 1] + prior * share) / (seen_before + prior), share)
+        share = np.where(place >= n - 1, (times[n - 1] + prior * share) / (seen_before + prior), share)
         arc.append(np.log10(share))
         failure.append(np.log10(prior / (seen_before + prior)))
         state[times[n - 2] > 0] = n - 1
-    length, total = previous(state), np.zeros(len(tokens))
+    length, total = previous(state), np.zeros(size)
     for n in range(order, 1, -1):
         here = length == n - 1
         follows = here & (times[n - 1] > 0)
@@ -145,16 +144,10 @@ def score_block(order: int, prior: float, n_tokens: int, n_types: int):
             return pa.table({"doc_id": pa.array([], pa.int64()), "learned": pa.array([], pa.bool_()), "n_tokens": pa.array([], pa.int64()),
                              "n_known": pa.array([], pa.int64()), "base_score": pa.array([], pa.float64()), "score": pa.array([], pa.float64())})
         tokens, first = token_hashes(texts["text"].chunk(0))
-        keys = distinct_grams(tokens, first, order)
         found = sorted(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist()))
-        totals = np.frombuffer(b"".join(t for _, t in found), np.int64)
-
-        def count(grams: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(keys, grams).clip(0, len(keys) - 1)
-            return np.where(keys[at] == grams, totals[at], 0)
-
-        base, model = traverse(tokens, first, order, count, n_tokens, n_types, prior)
-        known = np.concatenate([[0], np.cumsum(count(tokens) > 0)])
+        times = np.frombuffer(b"".join(t for _, t in found), np.int64)[index_grams(tokens, first, order)[1]]
+        base, model = traverse(first, times, n_tokens, n_types, prior)
+        known = np.concatenate([[0], np.cumsum(times[0] > 0)])
         return pa.table({"doc_id": texts["doc_id"], "learned": texts["learned"], "n_tokens": pa.array(np.diff(first)),
                          "n_known": pa.array(np.diff(known[first])), "base_score": pa.array(np.add.reduceat(base, first[:-1])),
                          "score": pa.array(np.add.reduceat(model, first[:-1]))})
