@@ -15,6 +15,7 @@ from bookingscope import tables as T
 from bookingscope.plans import booking_log as B
 from bookingscope.plans import count_files as C
 from bookingscope.plans import events as E
+from bookingscope.plans import markets as K
 from bookingscope.plans import stay_log as S
 
 # Outputs are written under a new folder of the shared checkpoint root for each
@@ -134,6 +135,14 @@ def monthly_weekend_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_tsv(spark, "monthly_weekend_bookings", S.monthly_weekend_bookings(T.stay_log_lines(spark, data_dir)))
 
 
+def monthly_weekend_bookings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.session import work_dir
+
+    split, bad = S.monthly_weekend_bookings_quarantine(T.stay_log_lines(spark, data_dir))
+    bad.write.parquet(f"{work_dir(spark, 'monthly_weekend_bookings_quarantine')}/quarantine")
+    return _as_tsv(spark, "monthly_weekend_bookings_quarantine", split)
+
+
 def weekend_split_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.weekend_split_by_year_month(T.stay_log_lines(spark, data_dir))
 
@@ -190,6 +199,15 @@ def top_clusters_from_count_runs(spark: SparkSession, data_dir: str) -> DataFram
     return C.top_clusters_from_count_runs(T.count_files(spark, data_dir))
 
 
+def text_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs all counting programs, each writing its text report; returns the written lines."""
+    from bookingscope.plans.reports import run_text_reports
+    from bookingscope.session import work_dir
+
+    return run_text_reports(T.booking_log_lines(spark, data_dir), T.stay_log_lines(spark, data_dir),
+                            T.count_files(spark, data_dir), work_dir(spark, "text_reports"))
+
+
 # ------------------------------------------------------------ event feed
 
 
@@ -332,6 +350,24 @@ def cluster_bookings_log_vs_feed(spark: SparkSession, data_dir: str) -> DataFram
     return E.cluster_bookings_log_vs_feed(T.booking_log_lines(spark, data_dir), _searches(spark, data_dir))
 
 
+def market_occupancy_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.market_occupancy_calendar(_searches(spark, data_dir))
+
+
+def market_booking_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.market_booking_forecast(_searches(spark, data_dir))
+
+
+def booking_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.booking_channel_attribution(_searches(spark, data_dir))
+
+
+def destination_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans.scorecard import destination_scorecard as scorecard
+    return scorecard(T.destinations(spark, data_dir), _searches(spark, data_dir),
+                     T.booking_log_lines(spark, data_dir), T.stay_log_lines(spark, data_dir))
+
+
 # -------------------------------------------------- streaming and upserts
 # Each run keeps its state in a new folder under the shared checkpoint root.
 
@@ -388,6 +424,11 @@ def similar_destinations_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return D.similar_destinations_approx(T.destinations(spark, data_dir))
 
 
+def nearest_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans import destinations as D
+    return D.nearest_destinations(T.destinations(spark, data_dir))
+
+
 def destination_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     from bookingscope.plans import destinations as D
     from bookingscope.session import work_dir

@@ -101,18 +101,21 @@ def trailing_window(events: DataFrame, keys: list[str], ts: str, id_col: str, sp
     rows = events.select(*keys, id_col, F.inline(kinds)).withColumn(_B, F.to_date("_t"))
 
     in_bucket = Window.partitionBy(*keys, _B).orderBy("_t", "_kind")
+    # The events from a row on are read in reverse, since a running minimum takes one pass.
+    backwards = Window.partitionBy(*keys, _B).orderBy(F.desc("_t"), F.desc("_kind"))
     native_t = F.when(F.col("_n") == 1, F.col("_t"))
     local = rows.select(
         "*",
         F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.min(native_t).over(in_bucket.rowsBetween(0, Window.unboundedFollowing)).alias("_next"))
+        F.min(native_t).over(backwards.rowsBetween(Window.unboundedPreceding, 0)).alias("_next"))
     # Grouped on the window's own partitioning keys, so the summary adds no shuffle of events.
     summary = local.groupBy(*keys, _B).agg(F.sum("_n").alias("_dn"), F.min(native_t).alias("_dmin"))
     per_key = Window.partitionBy(*keys).orderBy(_B)
     summary = summary.select(
         *keys, _B,
         F.coalesce(F.sum("_dn").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_carry"),
-        F.min("_dmin").over(per_key.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+        F.min("_dmin").over(Window.partitionBy(*keys).orderBy(F.desc(_B)).rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_later"))
     probes = local.where(F.col("_n") == 0).join(summary, [*keys, _B]).select(
         *keys, id_col, "_kind", "_t", (F.col("_cum") + F.col("_carry")).alias("_count"),
         F.coalesce("_next", "_later").alias("_first"))

@@ -30,11 +30,29 @@ def _unit(vectors: list) -> np.ndarray:
     return m / np.where(norms == 0, 1.0, norms)
 
 
-def _best_k(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray, k: int) -> pd.DataFrame:
+def cosine(q: list, c: list) -> np.ndarray:
+    """Cosine of every query vector with every candidate vector."""
+    return np.clip(_unit(q) @ _unit(c).T, -1.0, 1.0)
+
+
+EARTH_RADIUS_KM = 6371.0088
+
+
+def nearness_km(q: list, c: list) -> np.ndarray:
+    """Negated great-circle distance of every query (latitude, longitude) to every candidate, in km.
+
+    Longitudes are compared the short way round, so -180 and 180 are the same.
+    """
+    (lat_q, lon_q), (lat_c, lon_c) = np.array(q, dtype=np.float64).T, np.array(c, dtype=np.float64).T
+    turn = np.abs(lon_q[:, None] - lon_c[None, :])
+    turn = np.radians(np.minimum(turn, 360.0 - turn))
+    lat_q, lat_c = np.radians(lat_q)[:, None], np.radians(lat_c)[None, :]
+    h = np.sin((lat_q - lat_c) / 2) ** 2 + np.cos(lat_q) * np.cos(lat_c) * np.sin(turn / 2) ** 2
+    return -2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+
+
+def _best_k(q_ids: np.ndarray, c_ids: np.ndarray, sims: np.ndarray, k: int) -> pd.DataFrame:
     """Top ``k`` candidates per query row (self excluded), ties by candidate id."""
-    if len(q_ids) == 0 or len(c_ids) == 0:
-        return pd.DataFrame({"id": [], "neighbor_id": [], "similarity": []})
-    sims = q @ c.T
     sims[q_ids[:, None] == c_ids[None, :]] = -np.inf
     order = np.lexsort((np.broadcast_to(c_ids, sims.shape), -sims), axis=1)[:, :k]
     rows = np.repeat(np.arange(len(q_ids)), order.shape[1])
@@ -42,23 +60,22 @@ def _best_k(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray,
     sim = sims[rows, cols]
     keep = np.isfinite(sim)
     return pd.DataFrame({"id": q_ids[rows][keep], "neighbor_id": c_ids[cols][keep],
-                         "similarity": np.clip(sim[keep], -1.0, 1.0)})
+                         "similarity": sim[keep]})
 
 
-def _block_pairs(k: int):
+def _block_pairs(k: int, score):
     """A ``cogroup`` function: the best ``k`` of a candidate block for each point of a query block."""
 
     def pair(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"id": pd.Series([], dtype="int64"), "neighbor_id": pd.Series([], dtype="int64"),
                                  "similarity": pd.Series([], dtype="float64")})
-        return _best_k(left["id"].to_numpy(), _unit(list(left["vec"])), right["id"].to_numpy(),
-                       _unit(list(right["vec"])), k)
+        return _best_k(left["id"].to_numpy(), right["id"].to_numpy(), score(list(left["vec"]), list(right["vec"])), k)
 
     return pair
 
 
-def _blocked_best_k(pts: DataFrame, group: list[str], blocks, k: int) -> DataFrame:
+def _blocked_best_k(pts: DataFrame, group: list[str], blocks, k: int, score=cosine) -> DataFrame:
     """Best ``k`` per point within each group, comparing the group's blocks pairwise.
 
     ``pts`` has ``id``, ``vec``, the ``group`` columns and an integer column
@@ -71,17 +88,17 @@ def _blocked_best_k(pts: DataFrame, group: list[str], blocks, k: int) -> DataFra
     keys = [*group, "qb", "cb"]
     queries = copies.select(*group, F.col("_blk").alias("qb"), F.col("_other").alias("cb"), "id", "vec")
     cands = copies.select(*group, F.col("_other").alias("qb"), F.col("_blk").alias("cb"), "id", "vec")
-    return queries.groupBy(*keys).cogroup(cands.groupBy(*keys)).applyInPandas(_block_pairs(k), NEIGHBOURS_SCHEMA)
+    return queries.groupBy(*keys).cogroup(cands.groupBy(*keys)).applyInPandas(_block_pairs(k, score), NEIGHBOURS_SCHEMA)
 
 
 def exact_neighbours(points: DataFrame, k: int = 5, block_size: int = 2048,
-                     id_col: str = "id", vec_col: str = "vec") -> DataFrame:
-    """The ``k`` most cosine-similar other points of every point."""
+                     id_col: str = "id", vec_col: str = "vec", score=cosine) -> DataFrame:
+    """The ``k`` other points of every point that ``score`` rates highest, by default their cosine."""
     n = points.count()
     blocks = max(1, math.ceil(n / block_size))
     pts = points.select(F.col(id_col).cast("bigint").alias("id"), F.col(vec_col).alias("vec"),
                         F.lit(0).alias("_all"), F.lit(blocks).alias("_blocks"))
-    partial = _blocked_best_k(pts, ["_all"], "_blocks", k)
+    partial = _blocked_best_k(pts, ["_all"], "_blocks", k, score)
     order = [F.col("similarity").desc(), F.col("neighbor_id").asc()]
     return top_k_per_group(partial, "id", order, k)
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookingscope.operators.similarity import exact_neighbours, lsh_neighbours
+from bookingscope.operators.similarity import exact_neighbours, lsh_neighbours, nearness_km
 
 
 def _points(destinations: DataFrame) -> DataFrame:
@@ -30,6 +30,18 @@ def similar_destinations_approx(destinations: DataFrame, k: int = 5, tables: int
     return _shape(lsh_neighbours(_points(destinations), k, tables=tables, seed=seed))
 
 
+def nearest_destinations(destinations: DataFrame, k: int = 5) -> DataFrame:
+    """For each destination, the ``k`` geographically nearest others (ties by id).
+
+    Destinations without both coordinates take no part.
+    """
+    located = destinations.select(F.col("destination_id").alias("id"), F.array("latitude", "longitude").alias("vec")) \
+        .where("latitude is not null and longitude is not null and not isnan(latitude) and not isnan(longitude)")
+    return exact_neighbours(located, k, score=nearness_km).select(
+        F.col("id").alias("destination_id"), F.col("rank").cast("int").alias("rank"), "neighbor_id",
+        F.abs("similarity").alias("distance_km"))
+
+
 def _assign(centroids: np.ndarray):
     def run(batches):
         for pdf in batches:
@@ -115,3 +127,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY destination_id ORDER BY similari
       FROM p)
 SELECT destination_id, CAST(rank AS INTEGER) AS rank, neighbor_id, similarity FROM r WHERE rank <= 5
 """
+
+NEAREST_DESTINATIONS_SQL = r"""
+WITH d AS (SELECT destination_id AS id, radians(latitude) AS lat, longitude AS lon FROM destinations
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
+p AS (SELECT a.id, b.id AS other, 2 * 6371.0088 * asin(sqrt(least(1, pow(sin((a.lat - b.lat) / 2), 2)
+             + cos(a.lat) * cos(b.lat) * pow(sin(radians(least(abs(a.lon - b.lon), 360 - abs(a.lon - b.lon))) / 2), 2)))) AS km
+      FROM d a JOIN d b ON a.id <> b.id),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY km, other) AS place FROM p)
+SELECT id AS destination_id, CAST(place AS INTEGER) AS rank, other AS neighbor_id, km AS distance_km
+FROM r WHERE place <= 5
+"""

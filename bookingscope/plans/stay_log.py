@@ -11,6 +11,7 @@ from bookingscope.sources.logs import (
     STAY_POS,
     kept_stay_lines,
     read_stay_log,
+    split_bad_flags,
     split_stay_lines,
     stay_standard_timestamp,
     stay_text,
@@ -38,6 +39,12 @@ def monthly_weekend_bookings(lines: DataFrame) -> DataFrame:
     return _weekend_split(stays, "month").orderBy("month")
 
 
+def monthly_weekend_bookings_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same split over lines with a readable flag, and the lines without one."""
+    stays, bad = split_bad_flags(lines)
+    return _weekend_split(stays.withColumn("month", month_of_year("event_ts")), "month").orderBy("month"), bad
+
+
 def weekend_split_by_year_month(lines: DataFrame) -> DataFrame:
     """The same split per (year, month) of the rolled-over date; years stay as written."""
     stays = read_stay_log(lines).select(
@@ -193,6 +200,10 @@ SELECT CAST(month(ts) AS INTEGER) AS month,
 FROM stays GROUP BY 1 ORDER BY 1
 """
 
+MONTHLY_WEEKEND_BOOKINGS_QUARANTINE_SQL = MONTHLY_WEEKEND_BOOKINGS_SQL.replace(
+    "CASE WHEN flag IS NULL THEN error('unparsable saturday flag') ELSE ts IS NOT NULL END",
+    "flag IS NOT NULL AND ts IS NOT NULL")
+
 WEEKEND_SPLIT_BY_YEAR_MONTH_SQL = _STAY_LINES + r"""
 SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
        count(*) FILTER (WHERE flag = 1) AS weekend_bookings,

@@ -161,6 +161,13 @@ def read_stay_log(lines: DataFrame) -> DataFrame:
         "file_name", "line_offset", "f", "saturday_flag", "event_ts")
 
 
+def split_bad_flags(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed stays, and the valid lines whose Saturday flag is unreadable, set aside instead of failing the job."""
+    typed = _typed_stays(lines)
+    return (typed.where(F.col("saturday_flag").isNotNull() & F.col("event_ts").isNotNull()),
+            typed.where(F.col("saturday_flag").isNull()).select("file_name", "line_offset", "line"))
+
+
 def load_stay_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The typed stay table and its quarantine of lines with unreadable timestamps."""
     typed = _typed_stays(lines)

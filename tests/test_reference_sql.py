@@ -10,6 +10,8 @@ from bookingscope.plans import booking_log as B
 from bookingscope.plans import count_files as C
 from bookingscope.plans import destinations as D
 from bookingscope.plans import events as E
+from bookingscope.plans import markets as K
+from bookingscope.plans import scorecard
 from bookingscope.plans import stay_log as S
 
 TABLES = ["booking_log_lines", "stay_log_lines", "count_files", "hotel_searches", "destinations"]
@@ -62,6 +64,11 @@ CASES = {
     "user_cohort_retention": E.USER_COHORT_RETENTION_SQL,
     "cluster_bookings_log_vs_feed": E.CLUSTER_BOOKINGS_LOG_VS_FEED_SQL,
     "similar_destinations_exact": D.SIMILAR_DESTINATIONS_EXACT_SQL,
+    "nearest_destinations": D.NEAREST_DESTINATIONS_SQL,
+    "monthly_weekend_bookings_quarantine": S.MONTHLY_WEEKEND_BOOKINGS_QUARANTINE_SQL,
+    "market_occupancy_calendar": K.MARKET_OCCUPANCY_CALENDAR_SQL,
+    "booking_channel_attribution": K.BOOKING_CHANNEL_ATTRIBUTION_SQL,
+    "destination_scorecard": scorecard.DESTINATION_SCORECARD_SQL,
 }
 
 
