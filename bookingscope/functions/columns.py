@@ -55,20 +55,6 @@ def parse_integer(text, dtype: str = "int") -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast(dtype))
 
 
-def bad_integer(text, dtype: str = "int") -> Column:
-    """True when ``text`` is not a valid integer of ``dtype`` (NULL counts as bad)."""
-    return parse_integer(text, dtype).isNull()
-
-
-def fail_unless(ok: Column, value: Column, message: str) -> Column:
-    """``value`` when ``ok`` holds, otherwise raise ``message`` and fail the job.
-
-    Keeping the check and the value in one CASE expression stops Catalyst from
-    reordering them: the check always runs first.
-    """
-    return F.when(~ok, F.raise_error(F.lit(message))).otherwise(value)
-
-
 def parse_lenient_timestamp(text) -> Column:
     """Lenient ``M/D/Y H:Mi`` parse to ``timestamp_ntz``; NULL when it fails.
 

@@ -43,11 +43,6 @@ def count_order(value: str, key) -> list[Column]:
     return [F.col(value).desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in _cols(key)]
 
 
-def sort_by_count(counts: DataFrame, key="key", value: str = "n") -> DataFrame:
-    """Count descending; ties by key ascending as a string."""
-    return counts.orderBy(*count_order(value, key))
-
-
 def top_k(counts: DataFrame, k: int = 14, key="key", value: str = "n") -> DataFrame:
     """The first ``k`` rows by count descending then key; cuts through ties.
 

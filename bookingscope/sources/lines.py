@@ -17,25 +17,6 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_offset", "line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line of a file or folder, as a single ``value`` column."""
-    return spark.read.text(path)
-
-
-def skip_header(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with the first line of every file dropped, as ``value``.
-
-    The CSV reader drops one header per file; a separator and quote that never
-    occur in the logs keep each line whole. It skips the first non-blank line,
-    so a file that starts with a blank line loses that blank line's successor.
-    """
-    return (
-        spark.read.schema("value string")
-        .options(header=True, sep="\x01", quote="", escape="", comment="", multiLine=False)
-        .csv(path)
-    )
-
-
 def with_line_offsets(raw: DataFrame, relative_to: str | None = None) -> DataFrame:
     """Attach each line's byte offset within its file to a text scan.
 

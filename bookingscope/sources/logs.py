@@ -97,19 +97,6 @@ def family_booked_guarded(f: str = "f") -> Column:
     )
 
 
-def read_booking_log(lines: DataFrame, extra: dict[str, int] | None = None) -> DataFrame:
-    """Valid booking-log lines with the fields the counting jobs read.
-
-    ``children`` stays text; the family jobs parse it. ``extra`` names more
-    positions to keep, e.g. ``{"user_location_region": 4}``.
-    """
-    wanted = {"children": POS["srch_children_cnt"], "destination_id": POS["srch_destination_id"],
-              "is_booking": POS["is_booking"], "hotel_cluster": POS["hotel_cluster"]}
-    wanted.update(extra or {})
-    return valid_booking_lines(lines).select(
-        "file_name", "line_offset", *[field("f", i).alias(n) for n, i in wanted.items()])
-
-
 def booking_line_reason() -> Column:
     """Why a line is not loaded: 'header', 'blank', 'field_count', or NULL when valid."""
     return (

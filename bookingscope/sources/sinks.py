@@ -1,4 +1,4 @@
-"""Sinks: tab-separated result folders, unchanged lines, and tables."""
+"""Sinks: tab-separated result folders and unchanged lines."""
 
 from __future__ import annotations
 
@@ -23,11 +23,3 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row, unchanged, one file per task."""
     df.select(df[column].alias("value")).write.mode("errorifexists").text(path)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
-    """Write a Parquet table."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
