@@ -9,7 +9,7 @@ cell's probability, weight over supply.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookingscope import tables
@@ -39,36 +39,38 @@ def token_weight(text: Column) -> Column:
     return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1, F.lit(0)).cast("double")
 
 
-def smoothed_shares(cells: DataFrame, margin: str, exponent: float) -> DataFrame:
-    """Target shares (value, share) of a margin: its present shares to a power, so small values gain."""
-    sizes = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("supply"), F.lit(exponent)).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 1.0
-    return sizes.select("value", (F.col("size") / total).alias("share"))
+def smoothed_shares(cells: DataFrame, exponent: float) -> dict[str, DataFrame]:
+    """Target shares (value, share) of every margin: its present shares to a power, so small values gain."""
+    values = F.explode(F.array(*(F.struct(F.lit(m).alias("margin"), F.col(m).alias("value")) for m in MARGINS))).alias("of")
+    sizes = cells.select(values, "supply").groupBy("of.margin", "of.value").agg(F.pow(F.sum("supply"), F.lit(exponent)).alias("size"))
+    total = F.sum("size").over(Window.partitionBy("margin"))
+    shares = materialize(sizes.withColumn("share", F.when(total > 0, F.col("size") / total).otherwise(0.0)), "mixing-shares")
+    return {m: shares.where(F.col("margin") == m).select("value", "share") for m in MARGINS}
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, tolerance: float = 1e-4) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, tolerance: float = 1e-4, rounds: int = 4) -> DataFrame:
     """Weights per cell that meet the targets of every margin and sum to ``budget``, as far as the supply allows.
 
     ``cells`` has a column per margin and ``supply``; ``targets`` holds a table
     (value, share) per margin. Adds ``weight``, at most the supply. Values
-    without a target get none. Ends when a whole round moves less than
-    ``tolerance`` of the budget.
+    without a target get none. Weights are written and compared every
+    ``rounds`` rounds, until a round moves less than ``tolerance`` of the
+    budget. A task holds the cells of one value of a margin, never documents.
     """
     state = cells
     for margin, shares in targets.items():
         state = state.join(shares.select(F.col("value").alias(margin), (F.col("share") * budget).alias(f"to_{margin}")), margin, "left")
-    total = cells.agg(F.sum("supply")).first()[0] or 0.0
-    state = materialize(state.fillna(0.0).withColumn("weight", F.col("supply") * min(1.0, budget / total if total else 1.0)), "raking")
+    total = F.lit(cells.agg(F.sum("supply")).first()[0] or 0.0)
+    state = state.fillna(0.0).withColumn("weight", F.col("supply") * F.when(total > budget, budget / total).otherwise(1.0))
     moved = budget
     while moved > tolerance * budget:
-        now = state.withColumn("before", F.col("weight"))
-        for margin in targets:
-            sums = now.groupBy(margin).agg(F.sum("weight").alias("have"))
-            now = now.join(sums, margin).withColumn("weight", F.when(F.col("have") > 0, F.least(
-                "supply", F.col("weight") * F.col(f"to_{margin}") / F.col("have"))).otherwise(0.0)).drop("have")
-        state = materialize(now, "raking")
+        for _ in range(rounds):
+            state = state.withColumn("before", F.col("weight"))
+            for margin in targets:
+                state = state.withColumn("have", F.sum("weight").over(Window.partitionBy(margin))).withColumn("weight", F.when(
+                    F.col("have") > 0, F.least("supply", F.col("weight") * F.col(f"to_{margin}") / F.col("have"))).otherwise(0.0))
+        state = materialize(state, "raking")
         moved = state.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
-        state = state.drop("before")
     return state.select(*targets, "supply", "weight")
 
 
@@ -90,7 +92,7 @@ def mix(documents: DataFrame, keep: float = 0.9, exponent: float = 0.9, targets:
     cells = materialize(documents.select(*(c.alias(k) for k, c in margin.items()), weight.alias("tokens"))
                         .groupBy(*MARGINS).agg(F.sum("tokens").alias("supply")), "mixing-cells")
     total = cells.agg(F.sum("supply")).first()[0] or 0.0
-    targets = targets or {m: smoothed_shares(cells, m, exponent) for m in MARGINS}
+    targets = targets or smoothed_shares(cells, exponent)
     raked = rake(cells, targets, keep * total).select(
         *(F.col(m).alias(f"_{m}") for m in MARGINS),
         F.when(F.col("supply") > 0, F.col("weight") / F.col("supply")).otherwise(1.0).alias("probability"))
