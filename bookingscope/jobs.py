@@ -22,12 +22,12 @@ from bookingscope.plans import stay_log as S
 # run; each job returns the rows it wrote, read back, so the work runs once.
 
 
-def _ordered(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
-    """Compute ``result`` once into Parquet, keeping its row order, and return it in that order."""
-    from bookingscope.session import materialize
+def _ordered(spark: SparkSession, result: DataFrame) -> DataFrame:
+    """Compute ``result`` once into the shared checkpoint folder; its partitions keep their order, so nothing is sorted again."""
+    from bookingscope.session import ensure_checkpoint_dir
 
-    kept = materialize(result.withColumn("_pos", F.monotonically_increasing_id()), name)
-    return kept.orderBy("_pos").drop("_pos")
+    ensure_checkpoint_dir(spark)
+    return result.checkpoint()
 
 
 def _as_tsv(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _as_tsv(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
     from bookingscope.session import work_dir
     from bookingscope.sources.sinks import write_tsv
 
-    kept = _ordered(spark, name, result)
+    kept = _ordered(spark, result)
     write_tsv(kept, f"{work_dir(spark, name)}/tsv")
     return kept
 
@@ -188,7 +188,7 @@ def load_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_count_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ordered(spark, "merge_count_runs", C.merge_count_runs(T.count_files(spark, data_dir)))
+    return _ordered(spark, C.merge_count_runs(T.count_files(spark, data_dir)))
 
 
 def last_count_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookingscope.session import materialize
+
 
 def exact_quantiles(df: DataFrame, group_cols, value: str, qs: dict[str, float],
                     accuracy: int = 10000) -> DataFrame:
@@ -29,6 +31,10 @@ def exact_quantiles(df: DataFrame, group_cols, value: str, qs: dict[str, float],
     Groups with no non-null value are absent; callers left-join to keep them.
     A null group is a group like any other: inside a struct, nulls are equal,
     so the joins below don't lose it.
+
+    ``df`` is read four times, so pass a table that is cheap to read. Brackets
+    and targets hold a few rows per group and are written, so that Spark knows
+    their size: while they are small, no value is shuffled to meet them.
     """
     names = list(qs)
     keys = [group_cols] if isinstance(group_cols, str) else list(group_cols)
@@ -37,10 +43,10 @@ def exact_quantiles(df: DataFrame, group_cols, value: str, qs: dict[str, float],
     eps = 3.0 / accuracy
     lo_q = [max(0.0, qs[n] - eps) for n in names]
     hi_q = [min(1.0, qs[n] + eps) for n in names]
-    stats = vals.groupBy(*g).agg(
+    stats = materialize(vals.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", lo_q + hi_q, accuracy).alias("_b"),
-    )
+    ), "quantile-brackets")
     per_q = F.array(*[
         F.struct(
             F.lit(i).alias("_qi"),
@@ -56,8 +62,8 @@ def exact_quantiles(df: DataFrame, group_cols, value: str, qs: dict[str, float],
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
         F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
     )
-    checked = brackets.join(tally, g + ["_qi"]).withColumn(
-        "_ok", (F.col("_below") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_inside")))
+    checked = materialize(brackets.join(tally, g + ["_qi"]).withColumn(
+        "_ok", (F.col("_below") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_inside"))), "quantile-targets")
 
     ok = checked.where("_ok").select(*g, "_qi", "_lo", "_hi", (F.col("_r") - F.col("_below")).alias("_t"))
     cands = vals.join(ok, g).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))

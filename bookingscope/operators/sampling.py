@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookingscope.functions.columns import uniform_draw
+from bookingscope.session import materialize
 
 # Draws are bucketed into levels: level L holds draws u with
 # fraction * 2^-(L+1) <= u < fraction * 2^-L; the last level takes the rest.
@@ -75,7 +76,8 @@ def capped_sample(df: DataFrame, fraction: float, cap: int, seed: int, key_cols,
 
     order = [F.col("_u")] + [F.col(c) for c in key_cols]
     if group_cols:
-        cand = kept.join(chosen, group_cols).where(F.col("_level") >= F.col("_min_level"))
+        # One small row per group, written so that Spark knows its size and need not shuffle all rows by group.
+        cand = kept.join(materialize(chosen, "sample-levels"), group_cols).where(F.col("_level") >= F.col("_min_level"))
         w = Window.partitionBy(*group_cols).orderBy(*order)
         out = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
         return out.drop("_u", "_level", "_min_level", "_rn")

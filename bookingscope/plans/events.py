@@ -16,6 +16,7 @@ from bookingscope.operators.quantiles import exact_quantiles, exact_quantiles_di
 from bookingscope.operators.ranking import count_order, top_k_per_group
 from bookingscope.operators.sampling import bernoulli_sample, capped_sample
 from bookingscope.operators.sequences import assign_sessions, trailing_window
+from bookingscope.session import materialize
 
 
 
@@ -308,7 +309,7 @@ DISTANCE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def distance_quantiles_per_cluster(searches: DataFrame) -> DataFrame:
     """Exact p50 / p90 / p99 of user-to-hotel distance per cluster (value at rank ceil(q n))."""
-    ev = distinct_events(searches, "hotel_cluster", "orig_destination_distance")
+    ev = materialize(distinct_events(searches, "hotel_cluster", "orig_destination_distance"), "event-distances")
     clusters = ev.groupBy("hotel_cluster").agg(
         F.count("orig_destination_distance").alias("events_with_distance"))
     q = exact_quantiles(ev, ["hotel_cluster"], "orig_destination_distance", DISTANCE_QUANTILES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bookingscope.functions.columns import compute_once, field, is_integer_text, month_of_year, weekend_indicators
 from bookingscope.operators.quantiles import exact_quantiles
+from bookingscope.session import materialize
 from bookingscope.sources.logs import (
     STAY_POS,
     kept_stay_lines,
@@ -85,11 +86,11 @@ def stay_log_line_audit(lines: DataFrame) -> DataFrame:
 
 def property_price_summary(lines: DataFrame) -> DataFrame:
     """Per property: appearances, distinct searches, and min / median / max shown price."""
-    kept = kept_stay_lines(lines).select(
+    kept = materialize(kept_stay_lines(lines).select(
         stay_text("prop_id").alias("prop_id"),
         stay_text("srch_id").alias("srch_id"),
         stay_text("price_usd").try_cast("double").alias("price"),
-    )
+    ), "shown-prices")
     base = kept.groupBy("prop_id").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.count_distinct("srch_id").alias("searches"),
