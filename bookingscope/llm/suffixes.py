@@ -151,7 +151,9 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
     sorted_ = materialize(distinct.join(several, "anchor"), "suffix-compared")
     tasks = deal(sorted_, "anchor", "region", F.col("windows") + window - 1, task_bytes)
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + window - 1)
-    pieces = texts.where(maybe_in(F.col("key"), key_filter(sorted_, "key"))).join(tasks, "key").select(
+    # Copies of a text go before the join, within each partition first, so that no task's size depends on their number.
+    needed = texts.where(maybe_in(F.col("key"), key_filter(sorted_, "key"))).dropDuplicates(["key"])
+    pieces = needed.join(tasks, "key").select(
         "task", "region", "key", F.col("start").cast("long").alias("start"), piece.alias("bytes"))
     partly = pieces.groupBy("task").applyInArrow(compare_regions(window), "key long, start long, end long")
     return whole.unionByName(partly)

@@ -118,6 +118,30 @@ def test_repeats_do_not_depend_on_task_size(spark):
     assert covered[0] == covered[1] and covered[0]
 
 
+def test_copies_of_a_text_reach_a_task_once(spark, monkeypatch):
+    rng = random.Random(5)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = prose(260)
+    # Made-up texts: many copies of one, which shares a passage with another.
+    common, other = prose(300) + passage + prose(300), prose(100) + passage + prose(100)
+    compare = suffixes.compare_regions
+
+    def compare_once(window):
+        run = compare(window)
+
+        def checked(table):
+            regions = table["region"].to_pylist()
+            assert len(regions) == len(set(regions)), "a region came more than once"
+            return run(table)
+        return checked
+
+    monkeypatch.setattr(suffixes, "compare_regions", compare_once)
+    rows = [(i, common) for i in range(60)] + [(60, other)]
+    found = suffixes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    want = Counter((r[0], kept, n) for r, (kept, n, _) in zip(rows, cut([r[1] for r in rows], 200)))
+    assert Counter((r.doc_id, bytes(r.kept), sum(s.end - s.start for s in r.removed)) for r in found) == want
+
+
 def test_suffix_buckets_find_repeated_windows():
     import numpy as np
 
