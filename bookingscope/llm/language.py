@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookingscope import tables
@@ -21,8 +21,8 @@ from bookingscope.llm import words as W
 
 UNKNOWN = "und"
 FEATURES = 4096
-#: Labelled texts that a model learns from, shared equally by the languages.
-SAMPLE_ROWS = 4000
+#: Labelled texts that a model learns from, shared equally by the languages, and the least of each language.
+SAMPLE_ROWS, LEAST_TEXTS = 4000, 20
 CENTROIDS = 4
 #: Trigram counts at which text lengths fall into classes with their own rejection distance.
 LENGTHS = np.array([8, 32, 128, 512, 2048])
@@ -91,21 +91,24 @@ def cluster(x: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int = CENTROIDS) -> Centroids:
     """Learn from the columns text and lang; rows without either, or without letters, teach nothing.
 
-    At most about ``sample_rows`` texts are used, drawn by a hash of their
-    text, so the same table always gives the same model. A table without
-    usable rows gives a model that knows no language.
+    About ``sample_rows`` texts are used, or ``LEAST_TEXTS`` of each language if
+    that is more; a language with fewer texts gives all it has. They are drawn
+    by a hash of their text, so the same table always gives the same model. A
+    table without usable rows gives a model that knows no language.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
-        "text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows // 20).collect()}
+        "text is not null and lang is not null").withColumn(
+        "drawn", F.xxhash64("text").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
+    # The lowest draws of each language are always in, however many copies of a text its count holds.
+    lowest = rows.select("lang", "drawn").distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))).where(
+        F.col("place") <= LEAST_TEXTS).groupBy("lang").agg(F.max("drawn").alias("least"))
+    sizes = rows.groupBy("lang").count().join(lowest, "lang").collect()
     none = Centroids([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros(len(LENGTHS) + 1))
     if not sizes:
         return none
     share = sample_rows // len(sizes)
-    drawn = (F.xxhash64("text").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
-    wanted = F.lit(False)
-    for lang, size in sizes.items():
-        wanted = wanted | ((F.col("lang") == lang) & (drawn < share / size))
+    limits = labelled.sparkSession.createDataFrame([(r["lang"], share / r["count"], r["least"]) for r in sizes], "lang string, rate double, least double")
+    wanted = rows.join(F.broadcast(limits), "lang").where("drawn < rate or drawn <= least").select("text", "lang")
 
     def count(batches):
         for batch in batches:
@@ -113,7 +116,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int =
                 counts = trigram_counts(run.column("text"))
                 yield pa.RecordBatch.from_arrays([run.column("lang"), pa.array([c.astype("<u2").tobytes() for c in counts.clip(0, 65535)], pa.binary())], ["lang", "counts"])
 
-    sample = rows.where(wanted).distinct().mapInArrow(count, "lang string, counts binary").limit(2 * sample_rows).collect()
+    sample = wanted.distinct().mapInArrow(count, "lang string, counts binary").collect()
     langs = np.array([r["lang"] for r in sample])
     counts = np.array([np.frombuffer(r["counts"], "<u2") for r in sample], np.float32).reshape(-1, FEATURES)
     langs, counts = langs[counts.sum(1) > 0], counts[counts.sum(1) > 0]

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,18 @@ def test_held_out_languages(spark, sf001):
     assert len(rows) > 100 and sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(2)
+    # Made-up languages, each with an alphabet of its own; one has many copies of few texts.
+    rows = []
+    for i in range(230):
+        letters = rng.sample("abcdefghijklmnopqrstuvwxyz", 6)
+        rows += [("".join(rng.choice(letters) for _ in range(80)), f"l{i}") for _ in range(2 if i else 3)] * (1 if i else 3000)
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model.languages) == {f"l{i}" for i in range(230)}
+    assert model.predict(pa.array([t for t, _ in rows[-400:]]))[0] == [lang for _, lang in rows[-400:]]
+
+
 def test_language_of_odd_texts(odd, empty, spark, sf001):
     model = spark.sparkContext.broadcast(language.fit(tables.read_table(spark, sf001, "documents")))
     texts = ["123 456", None, "", "!?", "Привет, как у тебя дела сегодня вечером", "the and of that this with from they are"]
