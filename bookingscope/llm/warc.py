@@ -12,6 +12,7 @@ Spark reaches.
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 
 import pyarrow as pa
@@ -107,19 +108,26 @@ def read_dictionary(content: memoryview) -> tuple[bytes, int]:
 
 
 def frames(content: memoryview, start: int, dictionary: bytes, step: int = 1 << 16):
-    """Decode the frames from ``start`` on, one record each."""
+    """Decode the frames from ``start`` on, one record each; a damaged one gives its error, and reading goes on at the next frame."""
     import zstandard
 
     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
     while start < len(content):
-        decoder, parts = decompressor.decompressobj(), []
-        while not decoder.eof:
-            if start >= len(content):
-                raise ValueError("the last frame is cut short")
-            parts.append(decoder.decompress(content[start:start + step]))
-            start = min(len(content), start + step)
-        start -= len(decoder.unused_data)
-        yield b"".join(parts)
+        begin, decoder, parts = start, decompressor.decompressobj(), []
+        try:
+            while not decoder.eof:
+                if start >= len(content):
+                    raise ValueError("the frame is cut short")
+                parts.append(decoder.decompress(content[start:start + step]))
+                start = min(len(content), start + step)
+            start -= len(decoder.unused_data)
+            found = b"".join(parts)
+        except (ValueError, zstandard.ZstdError) as error:
+            # A damaged length may have led the decoder past whole frames, so the search starts within this one.
+            following = re.compile(re.escape(FRAME_MAGIC)).search(content, begin + 1)
+            start = following.start() if following else len(content)
+            found = error
+        yield found
 
 
 def headers(data: bytes) -> tuple[str, dict[str, str]]:
@@ -152,8 +160,8 @@ def parse_record(data: bytes) -> dict:
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of the archives (path, content), validated.
 
-    A record that fails a check gives a row with ``error`` set. So does a
-    damaged frame, after which the rest of its archive can't be decoded.
+    A record that fails a check gives a row with ``error`` set, and so does a
+    damaged frame. Only a damaged dictionary hides the rest of its archive.
     """
     schema = pa.schema([("path", pa.string()), ("number", pa.int32()), ("record_id", pa.string()), ("url", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.string()), ("payload_bytes", pa.int64()),
@@ -162,16 +170,18 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def records(path, content):
         import zstandard
 
-        number = 0
         try:
             dictionary, start = read_dictionary(content)
             for number, data in enumerate(frames(content, start, dictionary)):
+                if isinstance(data, Exception):
+                    yield {"path": path, "number": number, "error": f"damaged frame: {data}"}
+                    continue
                 try:
                     yield {"path": path, "number": number} | parse_record(data)
                 except ValueError as error:
                     yield {"path": path, "number": number, "error": str(error)}
         except (ValueError, zstandard.ZstdError) as error:
-            yield {"path": path, "number": number + 1, "error": f"damaged frame: {error}"}
+            yield {"path": path, "number": 0, "error": f"damaged dictionary: {error}"}
 
     def run(batches):
         for batch in batches:

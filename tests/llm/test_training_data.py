@@ -208,6 +208,22 @@ def test_damaged_archives_are_reported(spark, sf001):
     assert {r.path for r in rows if r.error} == {"cut", "text"} and sum(r.error is None for r in rows) > 10
 
 
+def test_damaged_frames_hide_no_other_record(spark):
+    pages = [(i, f"http://a/{i}", f"page {i} " + "".join(random.Random(i).choices("abcdefgh", k=300))) for i in range(40)]
+    archive = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).first()
+    content = bytearray(archive.content)
+    start = warc.read_dictionary(memoryview(bytes(content)))[1]
+    places = [m.start() for m in re.finditer(re.escape(warc.FRAME_MAGIC), content) if m.start() >= start]
+    assert len(places) == 40
+    # Deliberately broken for the test: the first frame's mark, the length of a block, and bytes within the last frame.
+    content[places[0]] ^= 255
+    content[places[7] + 4:places[7] + 16] = b"\xff" * 12
+    content[places[39] + 60:places[39] + 70] = b"\x00" * 10
+    rows = warc.read_archives(spark.createDataFrame([("a", bytes(content))], "path string, content binary")).collect()
+    assert [r.number for r in rows] == list(range(40))
+    assert [r.number for r in rows if r.error] == [0, 7, 39] and len({r.record_id for r in rows if not r.error}) == 37
+
+
 def test_records_are_validated():
     good = warc.record("urn:page:1", "http://a", 2, "da4b9237bacccdf19c0760cab7aec4a8359010b0", b"2", None).replace(b"Content-Length: 2", b"Content-Length: 1")
     assert warc.parse_record(good)["payload"] == b"2"
