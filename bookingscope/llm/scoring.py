@@ -13,6 +13,8 @@ them. The same exchange sums the training counts and answers the blocks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -99,41 +101,79 @@ def answer(table: pa.Table) -> pa.Table:
                      "tokens": pa.array(np.where(lead, sums[words].sum(), 0)), "types": pa.array(np.where(lead, words.sum(), 0))})
 
 
-def traverse(first: np.ndarray, times: np.ndarray, n_tokens: int, n_types: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """Walk the automaton over every text of a block; per token, its log10 weight by single words and by the model.
+@dataclass
+class Automaton:
+    """The part of the model that a block's texts can reach; state 0 has read nothing."""
+
+    words: int
+    arcs: np.ndarray  # state * words + word, sorted, and a last one that no text takes
+    weight: np.ndarray  # of each arc
+    target: np.ndarray
+    failure: np.ndarray  # of each state, the one without its oldest word
+    failure_weight: np.ndarray
+
 
-    A state is the longest run of last words, under ``order``, that training
-    has seen; ``length`` is the state that each token finds. Its arc, if the
-    state has one for the token, weighs the n-gram's probability: its share of
-    the state's count, mixed with the shorter n-gram's probability, which
-    weighs ``prior`` counts. If there is none, the failure arc to the next
-    shorter state weighs what that leaves for unseen words. All texts are
-    walked together, as a token's state depends on the words before it only.
-    ``times`` has the training counts of the n-gram of each length that ends at
-    each token.
+def build_automaton(first: np.ndarray, item: np.ndarray, totals: np.ndarray, n_tokens: int, n_types: int, prior: float) -> Automaton:
+    """States and arcs for the n-grams of a block, given their training counts ``totals`` and ``item`` of ``index_grams``.
+
+    An arc weighs its n-gram's probability: the share of the state's count,
+    mixed with the shorter n-gram's probability, which weighs ``prior`` counts.
+    A failure arc weighs what that leaves for unseen words.
     """
-    order, size = times.shape
+    order, size = item.shape
     place = np.arange(size) - np.repeat(first[:-1], np.diff(first))
-    inside = np.ones(size, bool)
-    inside[first[:-1]] = False
-    previous = lambda x: np.where(inside, np.roll(x, 1), 0)
-    share = (times[0] + ADDED) / (n_tokens + ADDED * (n_types + 1))
-    arc, failure, state = [np.log10(share)], [np.zeros(size)], np.zeros(size, np.int64)
-    for n in range(2, order + 1):
-        seen_before = previous(times[n - 2])
-        share = np.where(place >= n - 1, (times[n - 1] + prior * share) / (seen_before + prior), share)
-        arc.append(np.log10(share))
-        failure.append(np.log10(prior / (seen_before + prior)))
-        state[times[n - 2] > 0] = n - 1
-    length, total = previous(state), np.zeros(size)
-    for n in range(order, 1, -1):
-        here = length == n - 1
-        follows = here & (times[n - 1] > 0)
-        total[follows] += arc[n - 1][follows]
-        fails = here & ~follows
-        total[fails] += failure[n - 1][fails]
-        length = np.where(follows, -1, np.where(fails, n - 2, length))
-    return arc[0], np.where(length == 0, total + arc[0], total)
+    share, state, states = np.zeros(len(totals)), np.zeros(len(totals), np.int64), 1
+    arcs, weight, target = [], [], []
+    failure, failure_weight = [np.zeros(1, np.int64)], [np.zeros(1)]
+    for n in range(1, order + 1):
+        whole = np.flatnonzero(place >= n - 1)
+        seat = np.full(len(totals), -1)
+        seat[item[n - 1, whole]] = whole
+        where = seat[(seat >= 0) & ((totals > 0) | (n == 1))]  # one place of each n-gram
+        gram, source, shorter = item[n - 1, where], np.zeros(len(where), np.int64), np.zeros(len(where), np.int64)
+        if n == 1:
+            share[gram] = (totals[gram] + ADDED) / (n_tokens + ADDED * (n_types + 1))
+        else:
+            context, suffix = item[n - 2, where - 1], item[n - 2, where]
+            share[gram] = (totals[gram] + prior * share[suffix]) / (totals[context] + prior)
+            source, shorter = state[context], state[suffix]
+        if n < order:
+            seen = totals[gram] > 0
+            state[gram[seen]] = states + np.arange(seen.sum())
+            states += int(seen.sum())
+            failure.append(shorter[seen])
+            failure_weight.append(np.log10(prior / (totals[gram[seen]] + prior)))
+        arcs.append(source * len(totals) + item[0, where])
+        weight.append(np.log10(share[gram]))
+        target.append(state[gram] if n < order else shorter)
+    arcs = np.concatenate(arcs)
+    by_arc = np.argsort(arcs)
+    return Automaton(len(totals), np.append(arcs[by_arc], np.iinfo(np.int64).max), np.concatenate(weight)[by_arc],
+                     np.concatenate(target)[by_arc], np.concatenate(failure), np.concatenate(failure_weight))
+
+
+def traverse(automaton: Automaton, first: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text, read once from left to right; all texts of a block take each step together."""
+    a, sizes = automaton, np.diff(first)
+    longest_first = np.argsort(-sizes, kind="stable")
+    start, sizes = first[:-1][longest_first], sizes[longest_first]
+    state, total = np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
+    for step, n in enumerate(np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))):
+        read, now = word[start[:n] + step], state[:n]
+        wanted = now * a.words + read
+        arc = np.searchsorted(a.arcs, wanted)
+        fails = np.flatnonzero(a.arcs[arc] != wanted)
+        while len(fails):
+            total[fails] += a.failure_weight[now[fails]]
+            now[fails] = a.failure[now[fails]]
+            wanted = now[fails] * a.words + read[fails]
+            arc[fails] = found = np.searchsorted(a.arcs, wanted)
+            fails = fails[a.arcs[found] != wanted]
+        total[:n] += a.weight[arc]
+        state[:n] = a.target[arc]
+    scores = np.zeros(len(total))
+    scores[longest_first] = total
+    return scores
 
 
 def score_block(order: int, prior: float, n_tokens: int, n_types: int):
@@ -145,12 +185,13 @@ def score_block(order: int, prior: float, n_tokens: int, n_types: int):
                              "n_known": pa.array([], pa.int64()), "base_score": pa.array([], pa.float64()), "score": pa.array([], pa.float64())})
         tokens, first = token_hashes(texts["text"].chunk(0))
         found = sorted(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist()))
-        times = np.frombuffer(b"".join(t for _, t in found), np.int64)[index_grams(tokens, first, order)[1]]
-        base, model = traverse(first, times, n_tokens, n_types, prior)
-        known = np.concatenate([[0], np.cumsum(times[0] > 0)])
+        totals, item = np.frombuffer(b"".join(t for _, t in found), np.int64), index_grams(tokens, first, order)[1]
+        times = totals[item[0]]
+        base = np.log10((times + ADDED) / (n_tokens + ADDED * (n_types + 1)))
+        known = np.concatenate([[0], np.cumsum(times > 0)])
         return pa.table({"doc_id": texts["doc_id"], "learned": texts["learned"], "n_tokens": pa.array(np.diff(first)),
                          "n_known": pa.array(np.diff(known[first])), "base_score": pa.array(np.add.reduceat(base, first[:-1])),
-                         "score": pa.array(np.add.reduceat(model, first[:-1]))})
+                         "score": pa.array(traverse(build_automaton(first, item, totals, n_tokens, n_types, prior), first, item[0]))})
     return run
 
 

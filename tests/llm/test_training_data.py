@@ -290,6 +290,18 @@ def test_scores_match_plain_recursion(spark, order):
         assert a[:3] == b[:3] and a[3:] == pytest.approx(b[3:], abs=1e-6)
 
 
+def test_automaton_has_states_and_failure_arcs():
+    # Words 0 and 1 and the end 2 in two texts, "0 1 end" and "1 0 end"; of the pairs, training has seen "0 1" (3) only.
+    first, item = np.array([0, 3, 6]), np.array([[0, 1, 2, 1, 0, 2], [7, 3, 4, 7, 5, 6]])
+    totals = np.array([4, 4, 4, 2, 0, 0, 0, 0])
+    a = scoring.build_automaton(first, item, totals, 12, 3, 4.0)
+    assert a.failure.tolist() == [0, 0, 0, 0] and np.allclose(a.failure_weight[1:], math.log10(0.5))
+    assert a.arcs[:-1].tolist() == [0, 1, 2, 8 + 1] and a.target.tolist() == [1, 2, 3, 2]
+    single = math.log10(4.5 / 14)
+    pair = math.log10((2 + 4 * 4.5 / 14) / 8)
+    assert np.allclose(scoring.traverse(a, first, item[0]), [single + pair + math.log10(0.5) + single, 3 * single + 2 * math.log10(0.5)])
+
+
 def test_scoring_without_texts(spark):
     table = "doc_id long, text string, learned boolean"
     assert scoring.score_texts(spark.createDataFrame([], table)).count() == 0
