@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,6 +177,28 @@ def merge_spans(spans: pa.Array) -> pa.Array:
     return pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
 
+def gaps(removed: Column, size: Column) -> Column:
+    """What lies before, between and after the removed spans of ``size`` bytes: a list of (start, end)."""
+    return F.zip_with(F.concat(F.array(F.lit(0)), removed["end"]), F.concat(removed["start"], F.array(size)),
+                      lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+
+def remaining_text(text: Column, removed: Column) -> Column:
+    """``text`` without its ``removed`` byte spans, as text again.
+
+    Words beside a cut stay apart by a space, and a character that a cut has
+    split goes as a whole. A text without removed spans stays as it is.
+    """
+    # As Latin-1 every byte is a character, so patterns can tell the halves of a split character.
+    def whole(piece: Column) -> Column:
+        begun = F.regexp_replace(F.decode(piece, "ISO-8859-1"), r"^[\x80-\xBF]+", "")
+        return F.encode(F.regexp_replace(begun, r"(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})$", ""), "ISO-8859-1").cast("string")
+
+    data = text.cast("binary")
+    pieces = F.transform(gaps(removed, F.octet_length(text)), lambda gap: whole(F.substring(data, gap["start"] + 1, gap["end"] - gap["start"])))
+    return F.when(F.size(removed) == 0, text).otherwise(F.array_join(F.filter(pieces, lambda piece: piece != ""), " "))
+
+
 def remove_repeats(documents: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
     """Cut from every text each byte covered by a ``window``-byte string that also starts anywhere else.
 
@@ -202,9 +224,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, text: str = "text
     rows = rows.withColumn("removed", F.coalesce("_removed", none)).drop("_text_key", "_key", "_removed")
     data = content.cast("binary")
     # What is kept lies between the end of one removed span and the start of the next.
-    gaps = F.zip_with(F.concat(F.array(F.lit(0)), F.col("removed.end")), F.concat(F.col("removed.start"), F.array(F.octet_length(content))),
-                      lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    kept = F.aggregate(gaps, F.lit("").cast("binary"), lambda out, gap: F.concat(
+    kept = F.aggregate(gaps(F.col("removed"), F.octet_length(content)), F.lit("").cast("binary"), lambda out, gap: F.concat(
         out, F.substring(data, gap["start"] + 1, gap["end"] - gap["start"])))
     return rows.withColumn("kept", F.when(F.size("removed") == 0, data).otherwise(kept))
 

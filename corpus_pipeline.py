@@ -29,12 +29,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 200 bytes that stand more than once; documents of which no word is left go.
 
-    Characters that a cut has split are dropped, and n_chars follows the text.
+    Words beside a cut stay apart, and n_chars follows the text.
     """
     cut = suffixes.remove_repeats(docs)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    return cut.withColumn("text", text).where(F.col("text").rlike(r"\S")).withColumn(
+    return cut.withColumn("text", suffixes.remaining_text(F.col("text"), F.col("removed"))).where(F.col("text").rlike(r"\S")).withColumn(
         "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
