@@ -4,8 +4,9 @@ Every text gets MinHash signatures cut into bands; band and row counts are
 chosen for a target recall at the wanted similarity. Texts that share a band
 are candidates. Candidates are linked to the smallest text of their band, the
 components of those links are groups, and the full n-gram sets inside each
-group are compared, so no pair list is ever written. Copies of a text count as
-one until the end.
+group are compared, so no pair list is ever written. A group that is a long
+chain of loosely alike texts is compared band by band instead, so that only
+texts that share a band meet. Copies of a text count as one until the end.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from bookingscope.llm.keyfilter import key_filter, maybe_in
 from bookingscope.operators.graphs import connected_components
 from bookingscope.session import materialize
 
-#: Words whose sets are compared in one task; about 6 MB of text.
-TASK_WORDS = 1_000_000
+#: Words whose sets are compared in one task (about 6 MB of text), and how many texts of a group at most: every pair has a cell in a matrix.
+TASK_WORDS, TASK_TEXTS = 1_000_000, 2_000
+#: Bytes of text hashed at once.
+RUN_BYTES = 1 << 20
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 256) -> tuple[int, int]:
@@ -60,7 +63,7 @@ def signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFrame
     """Per document: doc_id, text_hash (of the exact text), text_id (of its words in order), n_words, bands."""
     def sign(batches):
         for batch in batches:
-            for run in W.runs(batch):
+            for run in W.runs(batch, size=RUN_BYTES):
                 grams, text, ids, sizes = W.shingles(run.column("text"), n)
                 keys = band_keys(grams, text, len(ids), bands, rows)
                 flat = pa.array(keys[sizes > 0].ravel().view(np.int64))
@@ -102,14 +105,14 @@ def compare(n: int, similarity: float):
         if rows:
             batch = rows[0]
             grams, ids = [], []
-            for part in W.runs(batch):
+            for part in W.runs(batch, size=RUN_BYTES):
                 found, text, part_ids, _ = W.shingles(part.column("text"), n)
                 ends = np.searchsorted(text, np.arange(len(part_ids) + 1))
                 grams += [np.unique(found[a:b]) for a, b in zip(ends, ends[1:])]
                 ids.append(part_ids)
             ids = np.concatenate(ids)
-            wanted, copies, group, block, left, right = (
-                batch.column(c).to_numpy() for c in ("text_id", "copies", "group", "block", "left", "right"))
+            wanted, copies, group, turn, block, left, right = (
+                batch.column(c).to_numpy() for c in ("text_id", "copies", "group", "turn", "block", "left", "right"))
             order = np.lexsort((wanted, right, left, group))
             # Another text under the same doc_id is not the one that was meant.
             order = order[ids[order].view(np.int64) == wanted[order]]
@@ -127,6 +130,10 @@ def compare(n: int, similarity: float):
                 np.fill_diagonal(links, False)
                 if left[at[0]] != right[at[0]]:
                     links &= block[at][:, None] != block[at][None, :]
+                if turn[at[0]] > 0:  # a pair counts in the first band that it shares
+                    bands = np.array(batch.column("bands").take(pa.array(at)).to_pylist(), np.int64)
+                    for earlier in bands.T[:turn[at[0]]]:
+                        links &= earlier[:, None] != earlier[None, :]
                 found = links.any(1)
                 out["text_id"].append(wanted[at][found])
                 out["links"].append((links @ copies[at])[found])
@@ -135,6 +142,30 @@ def compare(n: int, similarity: float):
     return run
 
 
+def comparisons(texts: DataFrame, signed: DataFrame, places: DataFrame, task_words: int) -> DataFrame:
+    """Which texts are to be compared with each other: those of equal ``group``.
+
+    ``texts`` (text_id, group, n_words, ...) come back once with their
+    candidate group. Groups that outgrow a task, but whose bands (``places``:
+    text_id, band) hold fewer pairs than the group itself, are dealt by band:
+    their texts come back once per shared band, with all ``bands`` and the
+    band's ``turn`` among them; else these are null and 0.
+    """
+    whole = texts.withColumns({"turn": F.lit(0), "bands": F.lit(None).cast("array<long>")})
+    wide = texts.groupBy("group").agg(F.count("*").alias("n"), F.sum("n_words").alias("words")).where(
+        (F.col("n") > TASK_TEXTS) | (F.col("words") > task_words)).select("group", "n")
+    mates = places.join(texts.select("text_id", "group"), "text_id").join(wide, "group").groupBy("group", "band").agg(
+        F.count("*").cast("double").alias("size"), F.first("n").alias("n"))
+    loose = materialize(mates.groupBy("group").agg(F.sum(F.col("size") * F.col("size")).alias("pairs"), F.first("n").cast("double").alias("n")).where(
+        "pairs < n * n").select("group"), "jaccard-chains")
+    if loose.isEmpty():
+        return whole
+    bands = signed.groupBy("text_id").agg(F.first("bands").alias("bands"))
+    by_band = texts.join(loose, "group", "left_semi").join(bands, "text_id").join(places, "text_id").withColumns(
+        {"group": F.col("band"), "turn": (F.array_position("bands", F.col("band")) - 1).cast("int")}).drop("band")
+    return whole.join(loose, "group", "left_anti").unionByName(by_band)
+
+
 def similar_documents(documents: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.995,
                       task_words: int = TASK_WORDS) -> DataFrame:
     """Group the documents linked by n-gram sets with a Jaccard similarity of at least ``similarity``.
@@ -155,14 +186,17 @@ def similar_documents(documents: DataFrame, similarity: float = 0.8, n: int = 5,
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_words").alias("n_words"))
     in_band = signed.select("text_id", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")).where("first < last")
-    candidates = in_band.join(shared, "band").where("text_id <> first").select("text_id", "first").distinct()
+    places = materialize(in_band.join(shared, "band").distinct(), "jaccard-bands")
+    candidates = places.where("text_id <> first").select("text_id", "first").distinct()
     groups = connected_components(candidates, "text_id", "first").select(F.col("node").alias("text_id"), F.col("label").alias("group"))
     members = materialize(texts.join(groups, "text_id"), "jaccard-members")
-    tasks = deal(members, "group", "text_id", F.col("n_words"), task_words).withColumnRenamed("doc_id", "member_id")
+    weight = F.greatest("n_words", F.lit(task_words // TASK_TEXTS))
+    tasks = deal(comparisons(members, signed, places.select("text_id", "band"), task_words), "group", "text_id", weight, task_words).withColumnRenamed(
+        "doc_id", "member_id")
     wanted = key_filter(members.select(F.xxhash64("doc_id").alias("id")), "id")
     checked = materialize(
         plain.where(maybe_in(F.xxhash64("doc_id"), wanted)).join(tasks, F.col("doc_id").eqNullSafe(F.col("member_id")))
-        .select("task", "group", "left", "right", "block", "text_id", "copies", "text")
+        .select("task", "group", "turn", "bands", "left", "right", "block", "text_id", "copies", "text")
         .groupBy("task").applyInArrow(compare(n, similarity), "text_id long, links long, root long"), "jaccard-links")
     labels = connected_components(checked, "text_id", "root").withColumnRenamed("node", "text_id")
     linked = checked.groupBy("text_id").agg(F.sum("links").alias("links")).join(labels, "text_id")

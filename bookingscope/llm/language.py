@@ -24,6 +24,8 @@ FEATURES = 4096
 #: Labelled texts that a model learns from, shared equally by the languages, and the least of each language.
 SAMPLE_ROWS, LEAST_TEXTS = 4000, 20
 CENTROIDS = 4
+#: Texts whose trigrams are counted at once; each takes 16 kB, however short it is.
+RUN_ROWS = 500
 #: Trigram counts at which text lengths fall into classes with their own rejection distance.
 LENGTHS = np.array([8, 32, 128, 512, 2048])
 
@@ -112,7 +114,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int =
 
     def count(batches):
         for batch in batches:
-            for run in W.runs(batch):
+            for run in W.runs(batch, rows=RUN_ROWS):
                 counts = trigram_counts(run.column("text"))
                 yield pa.RecordBatch.from_arrays([run.column("lang"), pa.array([c.astype("<u2").tobytes() for c in counts.clip(0, 65535)], pa.binary())], ["lang", "counts"])
 
@@ -157,7 +159,7 @@ def identify(text: Column, model) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts.cast(pa.large_string())], ["text"])
         langs, scores, near = [], [np.zeros(0)], [np.zeros(0, bool)]
-        for part in W.runs(batch):
+        for part in W.runs(batch, rows=RUN_ROWS):
             found = model.value.predict(part.column("text"))
             langs += found[0]
             scores.append(found[1])

@@ -32,7 +32,7 @@ WINDOW = 200
 ANCHOR = 48
 #: Bytes of text whose suffixes are sorted in one task.
 TASK_BYTES = 2 << 20
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:

@@ -76,12 +76,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def runs(batch: pa.RecordBatch, text: str = "text", size: int = RUN_BYTES):
-    """Cut a batch into slices of about ``size`` text bytes; a longer text is a slice of its own."""
+def runs(batch: pa.RecordBatch, text: str = "text", size: int = RUN_BYTES, rows: int = 1 << 30):
+    """Cut a batch into slices of about ``size`` text bytes and at most ``rows`` texts; a longer text is a slice of its own."""
     _, offsets = text_bytes(batch.column(text))
     start = 0
     while start < batch.num_rows:
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        end = min(start + rows, max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1))
         yield batch.slice(start, end - start)
         start = end
 

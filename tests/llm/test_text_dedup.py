@@ -158,3 +158,27 @@ def test_suffix_buckets_find_repeated_windows():
 def test_digest_of_kept_text(spark):
     row = suffixes.remove_repeats(spark.createDataFrame([(1, "é" * 300), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
     assert bytes(row[0].kept) == b"" and hashlib.sha256(bytes(row[1].kept)).hexdigest() == hashlib.sha256(b"").hexdigest()
+
+
+def test_chains_are_compared_band_by_band(spark, monkeypatch):
+    """A made-up chain in which each text is like the next ones only; its ends have nothing in common."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(2000)]
+    rows = [(i, " ".join(words[5 * i:5 * i + 100]), "xx", 1) for i in range(300)] + [(1000, " ".join(words[:100]), "xx", 1)]
+    links = linked(rows)
+    dealt = []
+    deal = jaccard.deal
+    monkeypatch.setattr(jaccard, "TASK_TEXTS", 50)
+    monkeypatch.setattr(jaccard, "deal", lambda members, *rest: dealt.append(members.agg({"turn": "max"}).first()[0]) or deal(members, *rest))
+    found = jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA), recall=0.9999).collect()
+    assert dealt[0] > 0
+    assert {r.doc_id: r.n_links for r in found} == {r[0]: len(links[i]) for i, r in enumerate(rows)}
+
+
+def test_many_short_near_copies(spark):
+    """Thousands of made-up near copies of 60 words: more than one block of texts, few words."""
+    rng = random.Random(9)
+    base = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60)]
+    rows = [(i, " ".join([*base[:-1], f"end{i}"]), "xx", 1) for i in range(3000)]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.class_id, r.n_links) for r in found} == {(0, 2999)}
