@@ -55,6 +55,12 @@ def parse_integer(text, dtype: str = "int") -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast(dtype))
 
 
+def parse_decimal(text) -> Column:
+    """A double from digits with at most one point and an optional leading sign; NULL for any other text."""
+    c = _col(text)
+    return F.when(c.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), c.try_cast("double"))
+
+
 def parse_lenient_timestamp(text) -> Column:
     """Lenient ``M/D/Y H:Mi`` parse to ``timestamp_ntz``; NULL when it fails.
 

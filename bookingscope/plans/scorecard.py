@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookingscope.functions.columns import field
+from bookingscope.functions.columns import field, parse_decimal
 from bookingscope.plans.events import _trimmed, booked, distinct_events
 from bookingscope.sources import logs
 
@@ -22,8 +22,7 @@ def destination_scorecard(destinations: DataFrame, searches: DataFrame, booking_
         F.count(F.lit(1)).alias("events"), F.count_if(booked()).alias("feed_bookings"))
     log = logs.valid_booking_lines(booking_lines).where(logs.booked()).groupBy(
         field("f", logs.POS["srch_destination_id"]).alias("id_text")).agg(F.count(F.lit(1)).alias("log_bookings"))
-    price = field("f", logs.STAY_POS["price_usd"])
-    price = F.when(price.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), price.try_cast("double"))
+    price = parse_decimal(field("f", logs.STAY_POS["price_usd"]))
     shown = logs.kept_stay_lines(stay_lines).groupBy(
         field("f", logs.STAY_POS["srch_destination_id"]).alias("id_text")).agg(
         F.count(F.lit(1)).alias("hotels_shown"), F.avg(price).alias("mean_price"))

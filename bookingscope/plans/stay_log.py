@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookingscope.functions.columns import compute_once, field, is_integer_text, month_of_year, weekend_indicators
+from bookingscope.functions.columns import compute_once, field, is_integer_text, month_of_year, parse_decimal, weekend_indicators
 from bookingscope.operators.quantiles import exact_quantiles
 from bookingscope.session import materialize
 from bookingscope.sources.logs import (
@@ -89,7 +89,7 @@ def property_price_summary(lines: DataFrame) -> DataFrame:
     kept = materialize(kept_stay_lines(lines).select(
         stay_text("prop_id").alias("prop_id"),
         stay_text("srch_id").alias("srch_id"),
-        stay_text("price_usd").try_cast("double").alias("price"),
+        parse_decimal(stay_text("price_usd")).alias("price"),
     ), "shown-prices")
     base = kept.groupBy("prop_id").agg(
         F.count(F.lit(1)).alias("appearances"),
@@ -261,7 +261,7 @@ kept AS (
 PROPERTY_PRICE_SUMMARY_SQL = _KEPT_STAY_LINES + r"""
 , p AS (SELECT CASE WHEN f[8] <> 'NULL' THEN f[8] END AS prop_id,
                CASE WHEN f[1] <> 'NULL' THEN f[1] END AS srch_id,
-               CASE WHEN f[15] <> 'NULL' THEN TRY_CAST(f[15] AS DOUBLE) END AS price FROM kept),
+               CASE WHEN regexp_full_match(f[15], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(f[15] AS DOUBLE) END AS price FROM kept),
 base AS (SELECT prop_id, count(*) AS appearances, count(DISTINCT srch_id) AS searches,
                 min(price) AS min_price, max(price) AS max_price FROM p GROUP BY prop_id),
 ranked AS (SELECT prop_id, price,
