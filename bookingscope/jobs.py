@@ -15,6 +15,7 @@ from bookingscope import tables as T
 from bookingscope.plans import booking_log as B
 from bookingscope.plans import count_files as C
 from bookingscope.plans import events as E
+from bookingscope.plans import journeys as J
 from bookingscope.plans import markets as K
 from bookingscope.plans import stay_log as S
 
@@ -368,6 +369,37 @@ def destination_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
                      T.booking_log_lines(spark, data_dir), T.stay_log_lines(spark, data_dir))
 
 
+def price_known_at_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.price_known_at_search(_searches(spark, data_dir), T.stay_log_lines(spark, data_dir))
+
+
+def booking_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.booking_training_set(_searches(spark, data_dir))
+
+
+def frequent_search_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.frequent_search_paths(_searches(spark, data_dir))
+
+
+def first_booking_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.first_booking_survival(_searches(spark, data_dir))
+
+
+def user_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.user_trips(_searches(spark, data_dir))
+
+
+def market_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans.demand_shifts import market_demand_shifts as shifts
+    return shifts(_searches(spark, data_dir))
+
+
+def feed_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.plans.warehouse import run_feed_load
+    from bookingscope.session import work_dir
+    return run_feed_load(_searches(spark, data_dir), T.destinations(spark, data_dir), work_dir(spark, "feed_warehouse_load"))
+
+
 # -------------------------------------------------- streaming and upserts
 # Each run keeps its state in a new folder under the shared checkpoint root.
 
@@ -405,6 +437,11 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.stream_user_sessions(spark, *_stream_args(spark, data_dir, "stream_user_sessions"))
 
 
+def stream_click_to_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookingscope.streaming.conversions import stream_click_to_booking as stream
+    return stream(spark, *_stream_args(spark, data_dir, "stream_click_to_booking"))
+
+
 def upsert_daily_cluster_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from bookingscope.session import work_dir
     from bookingscope.streaming.upserts import merge_ingest_days

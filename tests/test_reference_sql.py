@@ -10,9 +10,12 @@ from bookingscope.plans import booking_log as B
 from bookingscope.plans import count_files as C
 from bookingscope.plans import destinations as D
 from bookingscope.plans import events as E
+from bookingscope.plans import graphs as G
+from bookingscope.plans import journeys as J
 from bookingscope.plans import markets as K
-from bookingscope.plans import scorecard
+from bookingscope.plans import scorecard, warehouse
 from bookingscope.plans import stay_log as S
+from bookingscope.streaming import conversions, feed_streams
 
 TABLES = ["booking_log_lines", "stay_log_lines", "count_files", "hotel_searches", "destinations"]
 
@@ -69,6 +72,15 @@ CASES = {
     "market_occupancy_calendar": K.MARKET_OCCUPANCY_CALENDAR_SQL,
     "booking_channel_attribution": K.BOOKING_CHANNEL_ATTRIBUTION_SQL,
     "destination_scorecard": scorecard.DESTINATION_SCORECARD_SQL,
+    "price_known_at_search": J.PRICE_KNOWN_AT_SEARCH_SQL,
+    "booking_training_set": J.BOOKING_TRAINING_SET_SQL,
+    "first_booking_survival": J.FIRST_BOOKING_SURVIVAL_SQL,
+    "user_trips": J.USER_TRIPS_SQL,
+    "feed_warehouse_load": warehouse.FEED_BALANCE_SQL,
+    "stream_click_to_booking": conversions.STREAM_CLICK_TO_BOOKING_SQL,
+    "stream_dedup_events": feed_streams.STREAM_DEDUP_EVENTS_SQL,
+    "stream_hourly_bookings": feed_streams.STREAM_HOURLY_BOOKINGS_SQL,
+    "cosearch_destination_components": G.COSEARCH_DESTINATION_COMPONENTS_SQL,
 }
 
 
@@ -77,6 +89,8 @@ def _norm(v):
         return "nan" if math.isnan(v) else round(v, 9)
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
