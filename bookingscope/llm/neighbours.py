@@ -4,11 +4,15 @@ Normalised vectors are projected on random Gaussian directions; the quantised
 projections of a table form its bucket key. Near vectors share a bucket in at
 least one of several tables with high probability. Inside each bucket all
 cosines are computed exactly; a pair counts in the first table that it shares
-only, so no pair list has to be made distinct.
+only, so no pair list has to be made distinct. Equal vectors count as one until
+the end. The more different vectors there are, the more projections make a key,
+so that few unrelated vectors meet, and the more tables keep the recall.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +24,30 @@ from bookingscope.llm.blocks import deal, smallest_reachable
 from bookingscope.operators.graphs import connected_components
 from bookingscope.session import materialize
 
-#: Tables, projections per table, and width of a quantised step. Vectors with a
-#: cosine of 0.95 (distance 0.316) agree on one projection with probability
-#: 0.79 and on a table with 0.24; 24 tables miss one pair in 800.
-TABLES, PROJECTIONS, WIDTH = 24, 6, 1.2
+#: Width of a quantised step, and the share of pairs at the wanted cosine that share a bucket.
+WIDTH, RECALL = 1.2, 0.9987
+#: Unrelated vectors that a vector may meet in a bucket, on average. Buckets of one vector are never sent anywhere.
+STRANGERS = 0.05
 #: Vectors compared in one task, and rows of a bucket compared at once.
 TASK_ROWS, ROWS = 20_000, 2_000
 
 
+def agreement(distance: float, width: float) -> float:
+    """The probability that two vectors so far apart fall into the same step of a random projection."""
+    steps = width / distance
+    return math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-steps**2 / 2))
+
+
+def choose_tables(vectors: int, least: float, recall: float = RECALL, width: float = WIDTH) -> tuple[int, int]:
+    """The fewest (tables, projections) with the wanted recall at a cosine of ``least`` and few unrelated vectors per bucket."""
+    near, far = agreement(math.sqrt(2 - 2 * least), width), agreement(math.sqrt(2), width)
+    projections = 1
+    while True:
+        if vectors * far**projections <= STRANGERS:
+            return math.ceil(math.log(1 - recall) / math.log(1 - near**projections)), projections
+        projections += 1
+
+
 def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Normalised vectors in double precision, and which rows have one.
 
@@ -53,12 +73,13 @@ def bucket_keys(vectors: np.ndarray, tables_: int, projections: int, width: floa
     rng = np.random.default_rng(11)
     directions = rng.standard_normal((vectors.shape[1], tables_ * projections))
     shifts = rng.uniform(0, width, tables_ * projections)
-    cells = np.floor((vectors @ directions + shifts) / width).astype(np.int64).view(np.uint64)
     keys = np.zeros((len(vectors), tables_), np.uint64)
     for table in range(tables_):
         key = np.full(len(vectors), table + 1, np.uint64)
-        for i in range(projections):
-            key = W.mix(key * np.uint64(W.BASE) + cells[:, table * projections + i])
+        own = slice(table * projections, (table + 1) * projections)
+        cells = np.floor((vectors @ directions[:, own] + shifts[own]) / width).astype(np.int64).view(np.uint64)
+        for cell in cells.T:
+            key = W.mix(key * np.uint64(W.BASE) + cell)
         keys[:, table] = key
     return keys
 
@@ -70,8 +91,8 @@ def compare(least: float):
         table = table.combine_chunks()
         if len(table):
             rows = table.to_batches()[0]
-            ids, bucket, turn, block, left, right = (
-                rows.column(c).to_numpy() for c in ("vec_id", "bucket", "turn", "block", "left", "right"))
+            ids, copies, bucket, turn, block, left, right = (
+                rows.column(c).to_numpy() for c in ("vec_id", "copies", "bucket", "turn", "block", "left", "right"))
             vectors = rows.column("vector").flatten().to_numpy().reshape(len(ids), -1)
             keys = rows.column("keys").flatten().to_numpy().reshape(len(ids), -1)
             order = np.lexsort((ids, right, left, bucket))
@@ -90,14 +111,14 @@ def compare(least: float):
                     links &= key[:, None] != key[None, :]
                 found = links.any(1)
                 out["vec_id"].append(ids[at][found])
-                out["links"].append(links.sum(1)[found])
+                out["links"].append((links @ copies[at])[found])
                 out["root"].append(ids[at][smallest_reachable(links)][found])
         return pa.table({k: pa.array(np.concatenate([np.zeros(0, np.int64), *v])) for k, v in out.items()})
     return run
 
 
-def similar_vectors(embeddings: DataFrame, least: float = 0.95, tables_: int = TABLES, projections: int = PROJECTIONS,
-                    width: float = WIDTH, task_rows: int = TASK_ROWS, rows: int = ROWS) -> DataFrame:
+def similar_vectors(embeddings: DataFrame, least: float = 0.95, recall: float = RECALL, width: float = WIDTH,
+                    task_rows: int = TASK_ROWS, rows: int = ROWS) -> DataFrame:
     """Link all vectors (vec_id, embedding) with a cosine of at least ``least``, whatever their other columns.
 
     Returns per row: vec_id, n_links (other vectors linked directly),
@@ -106,9 +127,16 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95, tables_: int = T
     non-finite components link with nothing, as do vectors of different
     lengths. Rows that repeat a vec_id link to each other like any others.
     """
-    plain = materialize(embeddings.select(
-        F.col("vec_id").cast("long").alias("id"), F.monotonically_increasing_id().alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("size")), "vectors")
+    every = materialize(embeddings.select(
+        F.col("vec_id").cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col("embedding").cast("array<double>").alias("embedding")), "vectors")
+    # Vectors are told apart by two hashes of all their components; adding 0 makes -0 and 0 equal.
+    plus = F.transform("embedding", lambda x: x + F.lit(0.0))
+    same = F.struct(F.xxhash64(plus).alias("a"), F.xxhash64(F.size("embedding"), plus).alias("b"))
+    # Hashes skip nulls, so a vector that holds one is left out here.
+    every = every.withColumn("same", F.when(~F.exists("embedding", lambda x: x.isNull()), same))
+    plain = materialize(every.where("same is not null").groupBy("same").agg(
+        F.min("row").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")).withColumn("size", F.size("embedding")), "distinct-vectors")
+    tables_, projections = choose_tables(plain.count(), least, recall, width)
 
     def hash_(batches):
         for batch in batches:
@@ -125,16 +153,20 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95, tables_: int = T
                     ["vec_id", "vector", "keys"])
 
     hashed = materialize(plain.mapInArrow(hash_, "vec_id long, vector array<double>, keys array<long>"), "vector-keys")
+    good = plain.select("same", "vec_id", "copies").join(hashed.select("vec_id"), "vec_id")
     places = hashed.select("vec_id", F.posexplode("keys").alias("turn", "bucket"))
     crowded = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialize(places.join(crowded, "bucket"), "vector-buckets")
     tasks = deal(members, "bucket", "vec_id", F.lit(1), min(task_rows, 2 * rows))
-    checked = materialize(tasks.join(hashed, "vec_id").groupBy("task").applyInArrow(
+    checked = materialize(tasks.join(hashed, "vec_id").join(good.select("vec_id", "copies"), "vec_id").groupBy("task").applyInArrow(
         compare(least), "vec_id long, links long, root long"), "vector-links")
     labels = connected_components(checked, "vec_id", "root").withColumnRenamed("node", "vec_id")
     linked = checked.groupBy("vec_id").agg(F.sum("links").alias("links")).join(labels, "vec_id")
-    found = materialize(plain.select("id", "vec_id").join(linked, "vec_id", "left").withColumn(
-        "label", F.coalesce("label", "vec_id")), "vector-components")
+    # Copies of a usable vector link with each other; a row without one stays alone.
+    linked = good.join(linked, "vec_id", "left").select(
+        "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("label", "vec_id").alias("label"))
+    found = materialize(every.select("id", "row", "same").join(linked, "same", "left").withColumn(
+        "label", F.coalesce("label", -F.col("row") - 1)), "vector-components")
     first = found.groupBy("label").agg(F.min("id").alias("component_id"))
     return found.join(first, "label").select(
         F.col("id").alias("vec_id"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), "component_id",

@@ -6,9 +6,10 @@ document stays whole. The pieces are then packed into as few sequences as
 possible.
 
 The search runs on bounded blocks of pieces. Several islands evolve each
-block, every island in a task of its own: a crossover injects whole
-well-filled sequences of one parent into the other, dissolves the sequences
-that hold the same pieces, and puts the displaced pieces where they fit best.
+block, every island in a task of its own. They start from loose packings of
+pieces in random order. A crossover injects whole well-filled sequences of one
+parent into the other, dissolves the sequences that hold the same pieces and
+the loose ones, and puts the displaced pieces where they fit best.
 Between epochs each island's best packing migrates to the next island of its
 block. The loosely filled sequences of all blocks are taken apart and packed
 again together, until one block holds them all.
@@ -61,8 +62,8 @@ def token_pieces(documents: DataFrame, capacity: int = 2048, ranks_path: str | N
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
 
-def best_fit(pieces: np.ndarray, lengths: np.ndarray, packing: np.ndarray, capacity: int) -> None:
-    """Put ``pieces``, longest first, each into the fullest sequence that has room; open new ones as needed.
+def best_fit(pieces: np.ndarray, lengths: np.ndarray, packing: np.ndarray, capacity: int, longest_first: bool = True) -> None:
+    """Put ``pieces``, longest first or in their order, each into the fullest sequence that has room; open new ones as needed.
 
     ``packing`` holds each piece's sequence number, -1 for pieces not placed,
     and is filled in place. Sequences by free room are lists under a bit mask,
@@ -76,7 +77,7 @@ def best_fit(pieces: np.ndarray, lengths: np.ndarray, packing: np.ndarray, capac
             free[capacity - load].append(sequence)
     mask = sum(1 << room for room, found in enumerate(free) if found)
     new = len(loads)
-    pieces = pieces[np.argsort(-lengths[pieces], kind="stable")]
+    pieces = pieces[np.argsort(-lengths[pieces], kind="stable")] if longest_first else pieces
     chosen = []
     for length in lengths[pieces].tolist():
         fitting = mask >> length
@@ -97,13 +98,14 @@ def best_fit(pieces: np.ndarray, lengths: np.ndarray, packing: np.ndarray, capac
 
 
 def crossover(a: np.ndarray, b: np.ndarray, lengths: np.ndarray, capacity: int, rng) -> np.ndarray:
-    """A child of packing ``a`` that inherits whole well-filled sequences of ``b``."""
+    """A child of packing ``a`` that inherits whole well-filled sequences of ``b``; loose ones of ``a`` are packed anew."""
     loads = np.bincount(b, weights=lengths)
-    full = np.flatnonzero(loads >= np.quantile(loads, 0.5))
+    full = np.flatnonzero(loads >= np.quantile(loads, 0.75))
+    own = np.bincount(a, weights=lengths)
     injected = np.zeros(len(loads), bool)
     injected[rng.choice(full, max(1, len(full) // 2), replace=False)] = True
     inherited = injected[b]
-    hit = np.zeros(a.max() + 1, bool)
+    hit = own < np.quantile(own, 0.5)
     hit[a[inherited]] = True
     child = np.where(hit[a], -1, a)
     child[inherited] = b[inherited] + a.max() + 1
@@ -123,15 +125,10 @@ def fitness(packing: np.ndarray, lengths: np.ndarray, capacity: int) -> float:
 def evolve(lengths: np.ndarray, population: list[np.ndarray], capacity: int, size: int, generations: int, rng):
     """Evolve one island; a packing that reaches the least possible number of sequences ends the search."""
     least = -(-int(lengths.sum()) // capacity)
-    everything = np.arange(len(lengths))
     while len(population) < size:
         packing = np.full(len(lengths), -1, np.int64)
-        if population:  # place a random part first, for variety
-            best_fit(np.flatnonzero(rng.random(len(lengths)) < 0.3), lengths, packing, capacity)
-        best_fit(everything[packing < 0], lengths, packing, capacity)
+        best_fit(rng.permutation(len(lengths)), lengths, packing, capacity, longest_first=False)
         population.append(packing)
-        if packing.max() + 1 <= least:
-            break
     scores = [fitness(p, lengths, capacity) for p in population]
     for _ in range(generations):
         if min(int(p.max()) + 1 for p in population) <= least or len(population) < 2:
@@ -176,14 +173,15 @@ def pack_blocks(blocks: DataFrame, capacity: int, islands: int, epochs: int, pop
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, block_pieces: int = 8192, islands: int = 2, epochs: int = 2,
-         population: int = 3, generations: int = 6, loose: float = 0.97) -> DataFrame:
+         population: int = 4, generations: int = 40, loose: float = 0.97) -> DataFrame:
     """Pack pieces (a column ``length`` from 1 to ``capacity``) into as few sequences as possible.
 
     Returns the rows with ``sequence_id`` and ``offset``, the piece's place in
     its sequence; the pieces of a sequence follow each other without gaps.
-    Other columns are carried along. A full piece is a sequence of its own.
+    Other columns are carried along, but for such of these two names. A full
+    piece is a sequence of its own.
     """
-    numbered = materialize(pieces.select("*", F.monotonically_increasing_id().alias("_piece")), "packing-pieces")
+    numbered = materialize(pieces.drop("sequence_id", "offset").select("*", F.monotonically_increasing_id().alias("_piece")), "packing-pieces")
     full = numbered.where(F.col("length") >= capacity).select(
         "_piece", (-F.col("_piece") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     left = numbered.where(F.col("length") < capacity).select("_piece", "length")

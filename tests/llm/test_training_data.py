@@ -66,7 +66,7 @@ def check_sequences(rows, capacity):
 def test_packing_is_near_the_least_number(spark):
     rng = random.Random(5)
     lengths = [rng.randint(1, 100) for _ in range(3000)]
-    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id long, length long")
+    pieces = spark.createDataFrame([(i, n, 5, 5) for i, n in enumerate(lengths)], "id long, length long, sequence_id long, offset long")
     # Small blocks make several levels of repacking.
     rows = packing.pack(pieces, capacity=100, block_pieces=400).collect()
     assert sorted(r.id for r in rows) == list(range(3000))
@@ -84,6 +84,22 @@ def test_crossover_keeps_every_document_once():
     assert (child >= 0).all() and np.bincount(child, weights=lengths).max() <= 100
 
 
+def test_best_packing_comes_from_crossovers(monkeypatch):
+    lengths = np.random.default_rng(2).integers(1, 900, 1000)
+    children, starts, crossover, best_fit = [], [], packing.crossover, packing.best_fit
+
+    def start(pieces, lengths, packed, capacity, longest_first=True):
+        best_fit(pieces, lengths, packed, capacity, longest_first)
+        if not longest_first:
+            starts.append(packed.max() + 1)
+
+    monkeypatch.setattr(packing, "crossover", lambda *args: children.append(crossover(*args)) or children[-1])
+    monkeypatch.setattr(packing, "best_fit", start)
+    found, _ = packing.evolve(lengths, [], 2048, 4, 40, np.random.default_rng(3))
+    assert any(found[0] is child for child in children)
+    assert found[0].max() + 1 < min(starts) and found[0].max() + 1 <= -(-lengths.sum() // 2048) + 1
+
+
 def test_packing_an_empty_table(empty):
     assert packing.pack_documents(empty).count() == 0
 
@@ -252,6 +268,22 @@ def test_vector_links_match_all_pairs(spark):
     assert (found <= links.sum(1)).all() and found.sum() >= 0.99 * links.sum() > 0
 
 
+def test_many_equal_vectors_and_repeated_ids(spark):
+    near = [1.0] * 15 + [1.2]
+    rows = [(i, [1.0] * 16) for i in range(12000)] + [(3, near), (3, near), (20000, [0.0, -0.0] * 7 + [1.0, 0.0]), (20001, [0.0] * 14 + [1.0, -0.0]), (None, [2.0, -2.0] * 8)]
+    found = neighbours.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    counts = Counter((r.n_links, r.component_id) for r in found)
+    assert counts == {(12001, 0): 12002, (1, 20000): 2, (0, None): 1}
+    assert neighbours.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_buckets_stay_small_as_tables_grow():
+    for n in (1, 1000, 10**6, 10**9):
+        count, projections = neighbours.choose_tables(n, 0.95)
+        assert n * neighbours.agreement(math.sqrt(2), neighbours.WIDTH)**projections <= neighbours.STRANGERS
+        assert 1 - (1 - neighbours.agreement(math.sqrt(0.1), neighbours.WIDTH)**projections)**count >= neighbours.RECALL
+
+
 # ------------------------------------------------------------------- scores
 
 def backoff_scores(rows, order, prior):
