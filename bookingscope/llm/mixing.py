@@ -5,10 +5,16 @@ each margin in turn is scaled to its targets, again and again, until all hold
 at once. A cell can't give more than it has, so weights are capped there and
 the other cells of its margins make up for it. A document then stays with its
 cell's probability, weight over supply.
+
+Topics are learned from the table: texts with like words, as clusters of hashed
+TF-IDF vectors.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,22 +22,46 @@ from bookingscope import tables
 from bookingscope.session import materialize
 
 MARGINS = ("source", "lang", "topic")
-#: A text's topic is the first one of which it has a term, in any case; else "general".
-TOPIC_TERMS = {
-    "legal": ["license", "copyright", "warranty"],
-    "contact": ["@", "phone", "call +"],
-    "technical": ["token =", "password", "http"],
-}
+#: Topics, slots that words are hashed to, and texts that the clusters are learned from.
+TOPICS, FEATURES, SAMPLE_ROWS = 12, 1024, 3000
+#: Words of fewer letters say little about a topic, and shorter texts are not learned from if there are longer ones.
+LEAST_LETTERS, LEAST_CHARACTERS = 4, 200
+
 
+def learn_topics(documents: DataFrame, topics: int = TOPICS, features: int = FEATURES, sample_rows: int = SAMPLE_ROWS) -> PipelineModel | None:
+    """A model that adds ``topic_number`` to rows with a string column ``topic_text``; None for a table without texts.
 
-def topic(text: Column, terms: dict[str, list[str]] = TOPIC_TERMS) -> Column:
-    low, found = F.lower(text), None
-    for name, words in terms.items():
-        hit = F.lit(False)
-        for word in words:
-            hit = hit | low.contains(word.lower())
-        found = F.when(hit, name) if found is None else found.when(hit, name)
-    return found.otherwise("general")
+    How many texts have a word is counted over all of ``documents`` (text). The
+    clusters are learned from at most ``sample_rows`` different texts, drawn by
+    a hash, so the same table always gives the same topics.
+    """
+    texts = documents.select(F.col("text").cast("string").alias("topic_text")).where(F.col("topic_text").rlike(r"\p{L}"))
+    # Texts of a few words are like nothing else; as clusters of their own they would hide the topics.
+    longer = texts.where(F.length("topic_text") >= LEAST_CHARACTERS)
+    texts = texts if longer.isEmpty() else longer
+    draw = F.xxhash64("topic_text")
+    # The lowest hashes are found first, so that only the drawn texts are moved.
+    last = texts.select(draw.alias("draw")).distinct().orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0]
+    if last is None:
+        return None
+    sample = materialize(texts.where(draw <= last).distinct().orderBy(draw, "topic_text").coalesce(1), "topic-sample")
+    words = Pipeline(stages=[
+        RegexTokenizer(inputCol="topic_text", outputCol="topic_words", pattern=r"\P{L}+", minTokenLength=LEAST_LETTERS),
+        HashingTF(inputCol="topic_words", outputCol="topic_slots", numFeatures=features, binary=True),
+        IDF(inputCol="topic_slots", outputCol="topic_weights"), Normalizer(inputCol="topic_weights", outputCol="topic_vector")]).fit(texts)
+    # The block solver fails on fewer different texts than topics.
+    clusters = KMeans(k=topics, seed=1, solver="row", initMode="random", featuresCol="topic_vector", predictionCol="topic_number").fit(words.transform(sample))
+    return PipelineModel([words, clusters])
+
+
+def with_topics(documents: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add ``topic``, the number of a text's cluster as text, in place of a column of that name; a null text counts as empty."""
+    rows = documents.drop("topic")
+    if model is None:
+        return rows.withColumn("topic", F.lit("0"))
+    # Kept apart in a struct, the table's own columns can't clash with the model's.
+    found = model.transform(rows.select(F.struct(*rows.columns).alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("topic_text")))
+    return found.select("row.*", F.col("topic_number").cast("string").alias("topic"))
 
 
 def token_weight(text: Column) -> Column:
@@ -75,19 +105,20 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, toleran
 
 
 def mix(documents: DataFrame, keep: float = 0.9, exponent: float = 0.9, targets: dict[str, DataFrame] | None = None,
-        tokens: Column | None = None) -> DataFrame:
+        tokens: Column | None = None, topics: PipelineModel | None = None) -> DataFrame:
     """Sample whole documents (text, source, lang) to target shares per source, language and topic.
 
     ``keep`` is the share of all tokens to keep. ``targets`` holds a table
     (value, share) per margin; without it, present shares are smoothed by
-    ``exponent``. All columns stay; ``topic``, ``tokens`` and ``probability``
+    ``exponent``. Without a model of ``topics``, one is learned. All columns stay; ``topic``, ``tokens`` and ``probability``
     are added, in place of columns of these names. A null source or language
     counts as an empty one. The draw is a hash of doc_id and text: a rerun
     keeps the same rows, and equal rows share their fate.
     """
     text = F.col("text").cast("string")
+    documents = with_topics(documents, topics or learn_topics(documents))
     margin = {"source": F.coalesce(F.col("source").cast("string"), F.lit("")),
-              "lang": F.coalesce(F.col("lang").cast("string"), F.lit("")), "topic": topic(F.coalesce(text, F.lit("")))}
+              "lang": F.coalesce(F.col("lang").cast("string"), F.lit("")), "topic": F.col("topic")}
     weight = token_weight(text) if tokens is None else tokens
     cells = materialize(documents.select(*(c.alias(k) for k, c in margin.items()), weight.alias("tokens"))
                         .groupBy(*MARGINS).agg(F.sum("tokens").alias("supply")), "mixing-cells")
@@ -96,8 +127,8 @@ def mix(documents: DataFrame, keep: float = 0.9, exponent: float = 0.9, targets:
     raked = rake(cells, targets, keep * total).select(
         *(F.col(m).alias(f"_{m}") for m in MARGINS),
         F.when(F.col("supply") > 0, F.col("weight") / F.col("supply")).otherwise(1.0).alias("probability"))
-    rows = documents.drop("topic", "tokens", "probability").withColumns(
-        {"topic": margin["topic"], "tokens": weight, "_source_key": margin["source"], "_lang_key": margin["lang"]})
+    rows = documents.drop("tokens", "probability").withColumns(
+        {"tokens": weight, "_source_key": margin["source"], "_lang_key": margin["lang"]})
     draw = F.xxhash64("doc_id", text, F.lit("mix")).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return rows.join(raked, (F.col("_source_key") == F.col("_source")) & (F.col("_lang_key") == F.col("_lang"))
                      & (F.col("topic") == F.col("_topic"))).where(draw < F.col("probability")).drop(

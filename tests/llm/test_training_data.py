@@ -149,6 +149,31 @@ def test_raking_meets_all_margins(spark):
             assert abs(sum(r.weight for r in rows if r[margin] == value) - share * 1500) < 1
 
 
+def test_raking_equals_scaling_an_array(spark):
+    rng = np.random.default_rng(3)
+    supply = rng.integers(500, 900, (3, 2, 4)).astype(float)
+    shares = [rng.dirichlet([30] * n) for n in supply.shape]
+    weight = supply * 2000 / supply.sum()
+    for _ in range(200):
+        for axis, share in enumerate(shares):
+            others = tuple(i for i in range(3) if i != axis)
+            weight = weight * np.expand_dims(share * 2000 / weight.sum(others), others)
+    assert (weight < supply).all()
+    cells = spark.createDataFrame([(*map(str, at), float(n)) for at, n in np.ndenumerate(supply)], "source string, lang string, topic string, supply double")
+    targets = {m: spark.createDataFrame([(str(i), float(x)) for i, x in enumerate(s)], "value string, share double") for m, s in zip(mixing.MARGINS, shares)}
+    for r in mixing.rake(cells, targets, budget=2000.0, tolerance=1e-9).collect():
+        assert r.weight == pytest.approx(weight[int(r.source), int(r.lang), int(r.topic)], abs=1e-4)
+
+
+def test_topics_follow_the_words(spark):
+    rng = random.Random(4)
+    words = [["".join(rng.choice("abcdefghijklmnop") for _ in range(7)) for _ in range(60)] for _ in range(3)]
+    rows = [(i, " ".join(rng.choices(words[i % 3], k=40)), "x") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, topic_words string")
+    found = mixing.with_topics(documents, mixing.learn_topics(documents, topics=3)).collect()
+    assert len({(r.doc_id % 3, r.topic) for r in found}) == len({r.topic for r in found}) == 3 and found[0].topic_words == "x"
+
+
 def test_mixing_odd_and_empty_tables(odd, empty):
     rows = mixing.mix(odd, keep=1.0, exponent=1.0)
     assert rows.count() == len(ODD) and set(rows.columns) == set(odd.columns) | {"tokens", "probability"}
