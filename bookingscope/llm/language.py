@@ -63,8 +63,10 @@ class Centroids:
     least: np.ndarray  # per class of length, the similarity under which a text is rejected
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        x = np.log1p(counts) * self.idf
-        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+        x = np.log1p(counts, dtype=np.float32)
+        x *= self.idf
+        x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-12)[:, None]
+        return x
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, similarity to its centroid, and whether the text is near enough, for each text."""
@@ -119,12 +121,15 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int =
                 yield pa.RecordBatch.from_arrays([run.column("lang"), pa.array([c.astype("<u2").tobytes() for c in counts.clip(0, 65535)], pa.binary())], ["lang", "counts"])
 
     sample = wanted.distinct().mapInArrow(count, "lang string, counts binary").collect()
-    langs = np.array([r["lang"] for r in sample])
-    counts = np.array([np.frombuffer(r["counts"], "<u2") for r in sample], np.float32).reshape(-1, FEATURES)
-    langs, counts = langs[counts.sum(1) > 0], counts[counts.sum(1) > 0]
-    if not len(langs):
+    # Counts stay small integers, 8 kB a text, and are copied once.
+    langs, sample = np.array([r["lang"] for r in sample]), [r["counts"] for r in sample]
+    counts = np.frombuffer(b"".join(sample), "<u2").reshape(-1, FEATURES)
+    del sample
+    sizes = counts.sum(1, dtype=np.int64)
+    order = np.lexsort((*counts[:, :8].T, sizes, langs))
+    order = order[sizes[order] > 0]
+    if not len(order):
         return none
-    order = np.lexsort((*counts[:, :8].T, counts.sum(1), langs))
     langs, counts = langs[order], counts[order]
     model = Centroids([], none.centroids, np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1, none.least)
     x = model.vectors(counts)

@@ -26,6 +26,8 @@ MARGINS = ("source", "lang", "topic")
 TOPICS, FEATURES, SAMPLE_ROWS = 12, 1024, 3000
 #: Words of fewer letters say little about a topic, and shorter texts are not learned from if there are longer ones.
 LEAST_LETTERS, LEAST_CHARACTERS = 4, 200
+#: What separates words: ASCII signs, digits and blanks. Other scripts' signs count as letters, which reads texts twice as fast.
+NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def learn_topics(documents: DataFrame, topics: int = TOPICS, features: int = FEATURES, sample_rows: int = SAMPLE_ROWS) -> PipelineModel | None:
@@ -46,7 +48,7 @@ def learn_topics(documents: DataFrame, topics: int = TOPICS, features: int = FEA
         return None
     sample = materialize(texts.where(draw <= last).distinct().orderBy(draw, "topic_text").coalesce(1), "topic-sample")
     words = Pipeline(stages=[
-        RegexTokenizer(inputCol="topic_text", outputCol="topic_words", pattern=r"\P{L}+", minTokenLength=LEAST_LETTERS),
+        RegexTokenizer(inputCol="topic_text", outputCol="topic_words", pattern=NO_LETTERS, minTokenLength=LEAST_LETTERS),
         HashingTF(inputCol="topic_words", outputCol="topic_slots", numFeatures=features, binary=True),
         IDF(inputCol="topic_slots", outputCol="topic_weights"), Normalizer(inputCol="topic_weights", outputCol="topic_vector")]).fit(texts)
     # The block solver fails on fewer different texts than topics.
@@ -116,7 +118,8 @@ def mix(documents: DataFrame, keep: float = 0.9, exponent: float = 0.9, targets:
     keeps the same rows, and equal rows share their fate.
     """
     text = F.col("text").cast("string")
-    documents = with_topics(documents, topics or learn_topics(documents))
+    # Written once, since finding a text's topic costs more than reading the text again.
+    documents = materialize(with_topics(documents, topics or learn_topics(documents)), "mixing-documents")
     margin = {"source": F.coalesce(F.col("source").cast("string"), F.lit("")),
               "lang": F.coalesce(F.col("lang").cast("string"), F.lit("")), "topic": F.col("topic")}
     weight = token_weight(text) if tokens is None else tokens
