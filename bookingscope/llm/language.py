@@ -120,10 +120,10 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int =
                 counts = trigram_counts(run.column("text"))
                 yield pa.RecordBatch.from_arrays([run.column("lang"), pa.array([c.astype("<u2").tobytes() for c in counts.clip(0, 65535)], pa.binary())], ["lang", "counts"])
 
-    sample = wanted.distinct().mapInArrow(count, "lang string, counts binary").collect()
     # Counts stay small integers, 8 kB a text, and are copied once.
-    langs, sample = np.array([r["lang"] for r in sample]), [r["counts"] for r in sample]
-    counts = np.frombuffer(b"".join(sample), "<u2").reshape(-1, FEATURES)
+    sample = wanted.distinct().mapInArrow(count, "lang string, counts binary").toArrow().combine_chunks()
+    langs = np.array(sample["lang"].to_pylist())
+    counts = np.concatenate([np.zeros(0, "<u2"), *(np.frombuffer(c.as_buffer(), "<u2") for c in sample["counts"])]).reshape(-1, FEATURES)
     del sample
     sizes = counts.sum(1, dtype=np.int64)
     order = np.lexsort((*counts[:, :8].T, sizes, langs))
@@ -132,8 +132,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int =
         return none
     langs, counts = langs[order], counts[order]
     model = Centroids([], none.centroids, np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1, none.least)
-    x = model.vectors(counts)
-    found = {str(lang): cluster(x[langs == lang], per_language) for lang in np.unique(langs)}
+    found = {str(lang): cluster(model.vectors(counts[langs == lang]), per_language) for lang in np.unique(langs)}
     model.languages = [lang for lang, c in found.items() for _ in c]
     model.centroids = np.concatenate(list(found.values())).astype(np.float32)
     model.least = rejection(model, counts)

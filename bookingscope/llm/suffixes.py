@@ -31,7 +31,7 @@ WINDOW = 200
 #: Bytes of the substrings whose smallest hash anchors a window.
 ANCHOR = 48
 #: Bytes of text whose suffixes are sorted in one task.
-TASK_BYTES = 2 << 20
+TASK_BYTES = 1 << 20
 RUN_BYTES = 1 << 19
 
 

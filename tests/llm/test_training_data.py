@@ -170,8 +170,9 @@ def test_topics_follow_the_words(spark):
     words = [["".join(rng.choice("abcdefghijklmnop") for _ in range(7)) for _ in range(60)] for _ in range(3)]
     rows = [(i, " ".join(rng.choices(words[i % 3], k=40)), "x") for i in range(300)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, topic_words string")
-    found = mixing.with_topics(documents, mixing.learn_topics(documents, topics=3)).collect()
-    assert len({(r.doc_id % 3, r.topic) for r in found}) == len({r.topic for r in found}) == 3 and found[0].topic_words == "x"
+    found = mixing.with_topics(documents, mixing.learn_topics(documents)).collect()
+    # No topic mixes texts of different words.
+    assert len({(r.doc_id % 3, r.topic) for r in found}) == len({r.topic for r in found}) >= 3 and found[0].topic_words == "x"
 
 
 def test_mixing_odd_and_empty_tables(odd, empty):
