@@ -120,23 +120,35 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int =
                 counts = trigram_counts(run.column("text"))
                 yield pa.RecordBatch.from_arrays([run.column("lang"), pa.array([c.astype("<u2").tobytes() for c in counts.clip(0, 65535)], pa.binary())], ["lang", "counts"])
 
-    # Counts stay small integers, 8 kB a text, and are copied once.
-    sample = wanted.distinct().mapInArrow(count, "lang string, counts binary").toArrow().combine_chunks()
+    found = wanted.distinct().mapInArrow(count, "lang string, counts binary").groupBy().applyInArrow(
+        lambda sample: learn(sample, per_language), "languages array<string>, centroids binary, idf binary, least array<double>").collect()
+    if not found:
+        return none
+    model = found[0]
+    return Centroids(model["languages"], np.frombuffer(model["centroids"], np.float32).reshape(-1, FEATURES),
+                     np.frombuffer(model["idf"], np.float32), np.array(model["least"]))
+
+
+def learn(sample: pa.Table, per_language: int) -> pa.Table:
+    """The model of the sampled texts (lang, counts) as one row; none if no text has letters. Runs in a single task."""
     langs = np.array(sample["lang"].to_pylist())
-    counts = np.concatenate([np.zeros(0, "<u2"), *(np.frombuffer(c.as_buffer(), "<u2") for c in sample["counts"])]).reshape(-1, FEATURES)
-    del sample
+    # Counts stay small integers, 8 kB a text.
+    counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u2") for c in sample["counts"]]).reshape(-1, FEATURES)
     sizes = counts.sum(1, dtype=np.int64)
     order = np.lexsort((*counts[:, :8].T, sizes, langs))
     order = order[sizes[order] > 0]
-    if not len(order):
-        return none
     langs, counts = langs[order], counts[order]
-    model = Centroids([], none.centroids, np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1, none.least)
-    found = {str(lang): cluster(model.vectors(counts[langs == lang]), per_language) for lang in np.unique(langs)}
-    model.languages = [lang for lang, c in found.items() for _ in c]
-    model.centroids = np.concatenate(list(found.values())).astype(np.float32)
-    model.least = rejection(model, counts)
-    return model
+    rows = []
+    if len(order):
+        idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + np.float32(0.1)
+        model = Centroids([], np.zeros((0, FEATURES), np.float32), idf, np.zeros(0))
+        found = {str(lang): cluster(model.vectors(counts[langs == lang]), per_language) for lang in np.unique(langs)}
+        model.languages = [lang for lang, c in found.items() for _ in c]
+        model.centroids = np.concatenate(list(found.values())).astype(np.float32)
+        rows.append({"languages": model.languages, "centroids": model.centroids.tobytes(), "idf": idf.tobytes(),
+                     "least": rejection(model, counts).tolist()})
+    return pa.Table.from_pylist(rows, pa.schema([("languages", pa.list_(pa.string())), ("centroids", pa.binary()), ("idf", pa.binary()),
+                                                 ("least", pa.list_(pa.float64()))]))
 
 
 def rejection(model: Centroids, counts: np.ndarray, slack: float = 0.4) -> np.ndarray:

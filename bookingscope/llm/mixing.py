@@ -28,6 +28,8 @@ TOPICS, FEATURES, SAMPLE_ROWS = 12, 1024, 3000
 LEAST_LETTERS, LEAST_CHARACTERS = 4, 200
 #: What separates words: ASCII signs, digits and blanks. Other scripts' signs count as letters, which reads texts twice as fast.
 NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Cells (source x language x topic) that one task rakes alone; more are shuffled by each margin in turn.
+TASK_CELLS = 100_000
 
 
 def learn_topics(documents: DataFrame, topics: int = TOPICS, features: int = FEATURES, sample_rows: int = SAMPLE_ROWS) -> PipelineModel | None:
@@ -80,22 +82,27 @@ def smoothed_shares(cells: DataFrame, exponent: float) -> dict[str, DataFrame]:
     return {m: shares.where(F.col("margin") == m).select("value", "share") for m in MARGINS}
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, tolerance: float = 1e-4, rounds: int = 4) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float, tolerance: float = 1e-4, rounds: int = 4,
+         task_cells: int = TASK_CELLS) -> DataFrame:
     """Weights per cell that meet the targets of every margin and sum to ``budget``, as far as the supply allows.
 
     ``cells`` has a column per margin and ``supply``; ``targets`` holds a table
     (value, share) per margin. Adds ``weight``, at most the supply. Values
     without a target get none. Weights are written and compared every
     ``rounds`` rounds, until a round moves less than ``tolerance`` of the
-    budget. A task holds the cells of one value of a margin, never documents.
+    budget. Up to ``task_cells`` cells are raked in one task, without a
+    shuffle; of more, a task holds the cells of some values of a margin.
     """
     state = cells
     for margin, shares in targets.items():
         state = state.join(shares.select(F.col("value").alias(margin), (F.col("share") * budget).alias(f"to_{margin}")), margin, "left")
-    total = F.lit(cells.agg(F.sum("supply")).first()[0] or 0.0)
+    supply, count = cells.agg(F.sum("supply"), F.count("*")).first()
+    total = F.lit(supply or 0.0)
     state = state.fillna(0.0).withColumn("weight", F.col("supply") * F.when(total > budget, budget / total).otherwise(1.0))
     moved = budget
     while moved > tolerance * budget:
+        if count <= task_cells:
+            state = state.coalesce(1)  # a single partition serves every window as it is
         for _ in range(rounds):
             state = state.withColumn("before", F.col("weight"))
             for margin in targets:

@@ -149,7 +149,8 @@ def test_raking_meets_all_margins(spark):
             assert abs(sum(r.weight for r in rows if r[margin] == value) - share * 1500) < 1
 
 
-def test_raking_equals_scaling_an_array(spark):
+@pytest.mark.parametrize("task_cells", [0, mixing.TASK_CELLS])
+def test_raking_equals_scaling_an_array(spark, task_cells):
     rng = np.random.default_rng(3)
     supply = rng.integers(500, 900, (3, 2, 4)).astype(float)
     shares = [rng.dirichlet([30] * n) for n in supply.shape]
@@ -161,7 +162,7 @@ def test_raking_equals_scaling_an_array(spark):
     assert (weight < supply).all()
     cells = spark.createDataFrame([(*map(str, at), float(n)) for at, n in np.ndenumerate(supply)], "source string, lang string, topic string, supply double")
     targets = {m: spark.createDataFrame([(str(i), float(x)) for i, x in enumerate(s)], "value string, share double") for m, s in zip(mixing.MARGINS, shares)}
-    for r in mixing.rake(cells, targets, budget=2000.0, tolerance=1e-9).collect():
+    for r in mixing.rake(cells, targets, budget=2000.0, tolerance=1e-9, task_cells=task_cells).collect():
         assert r.weight == pytest.approx(weight[int(r.source), int(r.lang), int(r.topic)], abs=1e-4)
 
 
