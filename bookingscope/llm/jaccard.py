@@ -28,7 +28,9 @@ from bookingscope.session import materialize
 #: Words whose sets are compared in one task (about 6 MB of text), and how many texts of a group at most: every pair has a cell in a matrix.
 TASK_WORDS, TASK_TEXTS = 1_000_000, 2_000
 #: Bytes of text hashed at once.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
+#: Rows of a matrix of pairs that are worked on at once.
+PAIR_ROWS = 256
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 256) -> tuple[int, int]:
@@ -77,11 +79,11 @@ def signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFrame
         sign, "doc_id long, text_hash long, text_id long, n_words long, bands array<long>")
 
 
-def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+def shared_counts(sets: list[np.ndarray], columns: int = 1024) -> np.ndarray:
     """How many members each pair of sets has in common, by products of bounded slices of their incidence matrix."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = np.zeros((len(sets), len(sets)), np.float64)
+    common = np.zeros((len(sets), len(sets)), np.int32)
     common += np.count_nonzero(times == len(sets))
     useful = (times > 1) & (times < len(sets))
     number = np.cumsum(useful) - 1
@@ -93,7 +95,7 @@ def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
         a, b = np.searchsorted(member, [start, start + columns])
         part = np.zeros((len(sets), columns), np.float32)
         part[owner[a:b], member[a:b] - start] = 1
-        common += part @ part.T
+        common += (part @ part.T).astype(np.int32)
     return common
 
 
@@ -126,7 +128,10 @@ def compare(n: int, similarity: float):
                 sets = [grams[i] for i in at]
                 sizes = np.array([len(s) for s in sets])
                 common = shared_counts(sets)
-                links = common / (sizes[:, None] + sizes[None, :] - common) >= similarity
+                links = np.concatenate([
+                    shared / (sizes[i:i + PAIR_ROWS, None] + sizes - shared) >= similarity
+                    for i in range(0, len(at), PAIR_ROWS) for shared in [common[i:i + PAIR_ROWS]]])
+                del common
                 np.fill_diagonal(links, False)
                 if left[at[0]] != right[at[0]]:
                     links &= block[at][:, None] != block[at][None, :]
@@ -136,7 +141,7 @@ def compare(n: int, similarity: float):
                         links &= earlier[:, None] != earlier[None, :]
                 found = links.any(1)
                 out["text_id"].append(wanted[at][found])
-                out["links"].append((links @ copies[at])[found])
+                out["links"].append(np.concatenate([links[i:i + PAIR_ROWS] @ copies[at] for i in range(0, len(at), PAIR_ROWS)])[found])
                 out["root"].append(wanted[at][smallest_reachable(links)][found])
         return pa.table({k: pa.array(np.concatenate([np.zeros(0, np.int64), *v])) for k, v in out.items()})
     return run

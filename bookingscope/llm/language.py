@@ -24,8 +24,8 @@ FEATURES = 4096
 #: Labelled texts that a model learns from, shared equally by the languages, and the least of each language.
 SAMPLE_ROWS, LEAST_TEXTS = 4000, 20
 CENTROIDS = 4
-#: Texts whose trigrams are counted at once; each takes 16 kB, however short it is.
-RUN_ROWS = 500
+#: Texts whose trigrams are counted at once, each taking 16 kB however short it is, and their bytes.
+RUN_ROWS, RUN_BYTES = 250, 1 << 18
 #: Trigram counts at which text lengths fall into classes with their own rejection distance.
 LENGTHS = np.array([8, 32, 128, 512, 2048])
 
@@ -116,7 +116,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int =
 
     def count(batches):
         for batch in batches:
-            for run in W.runs(batch, rows=RUN_ROWS):
+            for run in W.runs(batch, size=RUN_BYTES, rows=RUN_ROWS):
                 counts = trigram_counts(run.column("text"))
                 yield pa.RecordBatch.from_arrays([run.column("lang"), pa.array([c.astype("<u2").tobytes() for c in counts.clip(0, 65535)], pa.binary())], ["lang", "counts"])
 
@@ -132,17 +132,20 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, per_language: int =
 def learn(sample: pa.Table, per_language: int) -> pa.Table:
     """The model of the sampled texts (lang, counts) as one row; none if no text has letters. Runs in a single task."""
     langs = np.array(sample["lang"].to_pylist())
-    # Counts stay small integers, 8 kB a text.
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u2") for c in sample["counts"]]).reshape(-1, FEATURES)
-    sizes = counts.sum(1, dtype=np.int64)
-    order = np.lexsort((*counts[:, :8].T, sizes, langs))
+    # Counts stay small integers where Arrow has put them, 8 kB a text; only one language's are copied at a time.
+    counts = [np.frombuffer(c.as_buffer(), "<u2") for c in sample["counts"]]
+    sizes = np.array([c.sum(dtype=np.int64) for c in counts])
+    order = np.lexsort((*np.stack([c[:8] for c in counts]).T, sizes, langs))
     order = order[sizes[order] > 0]
-    langs, counts = langs[order], counts[order]
+    langs, counts = langs[order], [counts[i] for i in order]
     rows = []
     if len(order):
-        idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + np.float32(0.1)
+        used = np.zeros(FEATURES, np.int64)
+        for c in counts:
+            used += c > 0
+        idf = np.log((1 + len(counts)) / (1 + used)).astype(np.float32) + np.float32(0.1)
         model = Centroids([], np.zeros((0, FEATURES), np.float32), idf, np.zeros(0))
-        found = {str(lang): cluster(model.vectors(counts[langs == lang]), per_language) for lang in np.unique(langs)}
+        found = {str(lang): cluster(model.vectors(np.stack([counts[i] for i in np.flatnonzero(langs == lang)])), per_language) for lang in np.unique(langs)}
         model.languages = [lang for lang, c in found.items() for _ in c]
         model.centroids = np.concatenate(list(found.values())).astype(np.float32)
         rows.append({"languages": model.languages, "centroids": model.centroids.tobytes(), "idf": idf.tobytes(),
@@ -151,7 +154,7 @@ def learn(sample: pa.Table, per_language: int) -> pa.Table:
                                                  ("least", pa.list_(pa.float64()))]))
 
 
-def rejection(model: Centroids, counts: np.ndarray, slack: float = 0.4) -> np.ndarray:
+def rejection(model: Centroids, counts: list[np.ndarray], slack: float = 0.4) -> np.ndarray:
     """Per class of text length, ``slack`` times the lowest similarity that pieces of the sample's texts have.
 
     Shorter texts are less like any centroid, so each class is measured on
@@ -160,8 +163,8 @@ def rejection(model: Centroids, counts: np.ndarray, slack: float = 0.4) -> np.nd
     rng = np.random.default_rng(0)
     least = []
     for size in [2, *LENGTHS]:
-        some = counts[rng.choice(len(counts), min(500, len(counts)), replace=False)]
-        drawn = np.stack([rng.multinomial(size, c / c.sum()) for c in some.astype(float)]).astype(np.float32)
+        some = rng.choice(len(counts), min(500, len(counts)), replace=False)
+        drawn = np.stack([rng.multinomial(size, counts[i] / counts[i].sum(dtype=float)).astype(np.float32) for i in some])
         least.append(slack * float(np.quantile((model.vectors(drawn) @ model.centroids.T).max(1), 0.001)))
     return np.array([0.0, *least[1:]])  # a few trigrams are too little to tell
 
@@ -175,7 +178,7 @@ def identify(text: Column, model) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts.cast(pa.large_string())], ["text"])
         langs, scores, near = [], [np.zeros(0)], [np.zeros(0, bool)]
-        for part in W.runs(batch, rows=RUN_ROWS):
+        for part in W.runs(batch, size=RUN_BYTES, rows=RUN_ROWS):
             found = model.value.predict(part.column("text"))
             langs += found[0]
             scores.append(found[1])

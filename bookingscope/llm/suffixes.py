@@ -32,7 +32,7 @@ WINDOW = 200
 ANCHOR = 48
 #: Bytes of text whose suffixes are sorted in one task.
 TASK_BYTES = 1 << 20
-RUN_BYTES = 1 << 19
+RUN_BYTES = 1 << 18
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,9 +90,11 @@ def repeated_windows(data: np.ndarray, ends: np.ndarray, window: int) -> np.ndar
     depth = min(8, window)
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     keys = np.ndarray(len(data), ">u8", padded, 0, (1,)).astype(np.uint64) >> np.uint64(8 * (8 - depth))
-    pointer = np.zeros(len(data), np.int64)
-    active = np.flatnonzero(np.arange(len(data)) + depth <= ends)
-    keys, old = keys[active], np.zeros(len(active), np.int64)
+    # A task's positions fit 32 bits, which halves its memory.
+    ends = ends.astype(np.int32)
+    pointer = np.zeros(len(data), np.int32)
+    active = np.flatnonzero(np.arange(len(data), dtype=np.int32) + depth <= ends).astype(np.int32)
+    keys, old = keys[active], np.zeros(len(active), np.int32)
     while True:
         order = np.argsort(keys, kind="stable")
         keys, active, old = keys[order], active[order], old[order]
