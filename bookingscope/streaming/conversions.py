@@ -20,6 +20,10 @@ def stream_click_to_booking(spark: SparkSession, source: str, out_dir: str, sche
     event leaves state once the watermark shows that no partner can come any
     more. Pairs go to a file sink that commits every batch once: a stopped run
     is resumed by another one with the same ``out_dir``.
+
+    Time is cut into periods of ``within_seconds``. A booking meets the clicks
+    of its own period and the one before, so the work for a user who keeps
+    searching one destination grows with their events, not with their square.
     """
     # Zone-free times are read as UTC, whatever the session's zone, so that a day has 86,400 seconds.
     events = read_feed(spark, source, schema, max_files_per_trigger).withColumn("event_time", F.timestamp_micros(micros("date_time")))
@@ -29,9 +33,15 @@ def stream_click_to_booking(spark: SparkSession, source: str, out_dir: str, sche
         once = rows.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
         return once.select(*(F.col(c).alias(f"{name}_{c}") for c in once.columns))
 
-    clicks, bookings = side(F.col("is_booking") != 1, "click"), side(F.col("is_booking") == 1, "booking")
+    def period(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / max(1, within_seconds))
+
+    clicks = side(F.col("is_booking") != 1, "click").withColumn("click_period", period("click_event_time"))
+    bookings = side(F.col("is_booking") == 1, "booking").withColumn(
+        "booking_period", F.explode(F.array(period("booking_event_time") - 1, period("booking_event_time"))))
     pairs = clicks.join(bookings, (F.col("click_user_id") == F.col("booking_user_id"))
                         & (F.col("click_srch_destination_id") == F.col("booking_srch_destination_id"))
+                        & (F.col("click_period") == F.col("booking_period"))
                         & (F.col("booking_event_time") >= F.col("click_event_time"))
                         & (F.col("booking_event_time") <= F.col("click_event_time") + F.make_dt_interval(secs=F.lit(within_seconds)))).select(
         F.col("click_event_id").alias("click_id"), F.col("booking_event_id").alias("booking_id"), F.col("click_user_id").alias("user_id"),

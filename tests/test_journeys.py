@@ -101,6 +101,18 @@ def test_pairs_are_found_once_whatever_arrives_first(spark, tmp_out):
     assert len(found) == len(want) and {(r.click_id, r.booking_id): tuple(r)[2:] for r in found} == want
 
 
+def test_a_busy_user_of_one_destination_does_not_stay_in_one_task(spark, tmp_out):
+    """Made-up events of one user: clicks that wait for a booking are spread by time, and pairs across a period's edge are found."""
+    rows = [(i, T0 + dt.timedelta(hours=i), 1, 1, int(i % 12 == 0), 0) for i in range(24 * 5)]
+    frame = spark.createDataFrame(rows, "event_id long, date_time timestamp_ntz, user_id long, srch_destination_id long, is_booking int, hotel_cluster int")
+    frame.coalesce(1).write.parquet(f"{tmp_out}/feed")
+    found = stream_click_to_booking(spark, f"{tmp_out}/feed", f"{tmp_out}/out", frame.schema)
+    want = {(c, b) for c in range(24 * 5) for b in range(0, 24 * 5, 12) if c % 12 and 0 <= b - c <= 24}
+    assert sorted((r.click_id, r.booking_id) for r in found.collect()) == sorted(want)
+    waiting = spark.read.format("statestore").option("joinSide", "left").load(f"{tmp_out}/out/checkpoint/pairs")
+    assert waiting.select("partition_id").distinct().count() > 1
+
+
 def test_loads_agree_and_never_overwrite(spark, sf001, tmp_out):
     feed, places = tables.hotel_searches(spark, sf001), tables.destinations(spark, sf001)
     balance = warehouse.run_feed_load(feed, places, f"{tmp_out}/a").agg(F.sum("loaded"), F.sum("quarantined")).first()
