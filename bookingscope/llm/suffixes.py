@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,21 +116,36 @@ def repeated_windows(data: np.ndarray, ends: np.ndarray, window: int) -> np.ndar
         depth += step
 
 
+def anchor_runs(anchors: np.ndarray, sizes: np.ndarray, size: int) -> list[np.ndarray]:
+    """Rows in runs of whole anchors: each run has about ``size`` bytes, or those of its last anchor more."""
+    rows = np.argsort(anchors, kind="stable")
+    anchors, sizes = anchors[rows], sizes[rows]
+    new = np.concatenate([[True], anchors[1:] != anchors[:-1]])
+    before = (np.cumsum(sizes) - sizes)[new]
+    run = np.repeat(before // size, np.diff(np.append(np.flatnonzero(new), len(rows))))
+    return np.split(rows, np.flatnonzero(np.diff(run)) + 1)
+
+
 def compare_regions(window: int):
-    """For the distinct regions dealt to a task, the runs of windows that stand in more than one of them."""
+    """For the distinct regions dealt to a task, the runs of windows that stand in more than one of them.
+
+    Only regions of one anchor can share a window, so a task sorts a few anchors
+    at a time: its memory doesn't grow with the number of anchors dealt to it.
+    """
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
         out = [np.zeros((3, 0), np.int64)]
         if len(table):
             kept = np.unique(table["region"].to_numpy(), return_index=True)[1]
-            table = table.take(pa.array(kept)).combine_chunks()
-            data, offsets = W.text_bytes(table["bytes"].chunk(0).cast(pa.large_binary()).view(pa.large_string()))
-            found = repeated_windows(data, np.repeat(offsets[1:], np.diff(offsets)), window)
-            edge = np.diff(np.concatenate([[False], found, [False]]).astype(np.int8))
-            a, b = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-            owner = np.searchsorted(offsets, a, "right") - 1
-            start = table["start"].to_numpy()[owner] + a - offsets[owner]
-            out.append(np.stack([table["key"].to_numpy()[owner], start, start + (b - a) + window - 1]))
+            sizes = pc.binary_length(table["bytes"]).to_numpy()[kept].astype(np.int64)
+            for rows in anchor_runs(table["anchor"].to_numpy()[kept], sizes, RUN_BYTES):
+                part = table.take(pa.array(kept[rows])).combine_chunks()
+                data, offsets = W.text_bytes(part["bytes"].chunk(0).cast(pa.large_binary()).view(pa.large_string()))
+                found = repeated_windows(data, np.repeat(offsets[1:].astype(np.int32), np.diff(offsets)), window)
+                edge = np.diff(np.concatenate([[False], found, [False]]).astype(np.int8))
+                a, b = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+                owner = np.searchsorted(offsets, a, "right") - 1
+                start = part["start"].to_numpy()[owner] + a - offsets[owner]
+                out.append(np.stack([part["key"].to_numpy()[owner], start, start + (b - a) + window - 1]))
         key, start, end = np.concatenate(out, axis=1)
         return pa.table({"key": pa.array(key), "start": pa.array(start), "end": pa.array(end)})
     return run
@@ -156,7 +172,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
     # Copies of a text go before the join, within each partition first, so that no task's size depends on their number.
     needed = texts.where(maybe_in(F.col("key"), key_filter(sorted_, "key"))).dropDuplicates(["key"])
     pieces = needed.join(tasks, "key").select(
-        "task", "region", "key", F.col("start").cast("long").alias("start"), piece.alias("bytes"))
+        "task", "anchor", "region", "key", F.col("start").cast("long").alias("start"), piece.alias("bytes"))
     partly = pieces.groupBy("task").applyInArrow(compare_regions(window), "key long, start long, end long")
     return whole.unionByName(partly)
 
@@ -167,16 +183,20 @@ SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.Str
 @F.arrow_udf(SPANS)
 def merge_spans(spans: pa.Array) -> pa.Array:
     """Join overlapping and touching spans of each row."""
-    merged = []
-    for row in spans.to_pylist():
-        runs: list[dict] = []
-        for span in sorted(row or [], key=lambda s: s["start"]):
-            if runs and span["start"] <= runs[-1]["end"]:
-                runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-            else:
-                runs.append(dict(span))
-        merged.append(runs)
-    return pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+    counts = pc.list_value_length(spans).fill_null(0).to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(spans)), counts)
+    flat = spans.flatten()
+    # With the row in the high bits, spans of all rows are merged in one pass and never across rows.
+    high = row << 32
+    start, end = (high + flat.field(name).to_numpy(zero_copy_only=False) for name in ("start", "end"))
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    new = np.concatenate([[True], (start[1:] > reach[:-1]) | (row[1:] != row[:-1])])[:len(row)]
+    last = np.concatenate([new[1:], [True]])[:len(row)]
+    offsets = np.searchsorted(row[new], np.arange(len(spans) + 1))
+    low = (1 << 32) - 1
+    runs = pa.StructArray.from_arrays([pa.array((start[new] & low).astype(np.int32)), pa.array((reach[last] & low).astype(np.int32))], ["start", "end"])
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), runs)
 
 
 def gaps(removed: Column, size: Column) -> Column:

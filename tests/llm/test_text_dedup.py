@@ -3,8 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from bookingscope.llm import jaccard, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, removed int"
@@ -142,6 +146,22 @@ def test_copies_of_a_text_reach_a_task_once(spark, monkeypatch):
     assert Counter((r.doc_id, bytes(r.kept), sum(s.end - s.start for s in r.removed)) for r in found) == want
 
 
+def test_memory_does_not_grow_with_the_anchors_of_a_task():
+    """Random bytes; the two regions of each anchor share their first 1,000."""
+    rng, peaks = np.random.default_rng(5), []
+    for anchors in (16, 64):
+        shared = [rng.bytes(1000) for _ in range(anchors)]
+        n = 2 * anchors
+        table = pa.table({"task": [0] * n, "anchor": [*range(anchors)] * 2, "region": range(n), "key": range(n), "start": [7] * n,
+                          "bytes": [s + rng.bytes(30_000) for s in shared * 2]})
+        tracemalloc.start()
+        found = suffixes.compare_regions(200)(table)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert sorted(tuple(r.values()) for r in found.to_pylist()) == [(i, 7, 1007) for i in range(n)]
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_suffix_buckets_find_repeated_windows():
     import numpy as np
 
